@@ -166,8 +166,9 @@ class Grid:
 
 @dataclass(frozen=True)
 class ChosenScene:
+    """A chosen scene: id, acquisition time in epoch microseconds, grid."""
     scene_id: int
-    acquired_at: dt.datetime
+    acquired_us: int
     grid: Grid | None
 
 
@@ -185,16 +186,17 @@ def chosen_scene(scenes: DataFrame, search: str = "sentinel",
     constants in the pixel queries, so pixel scans prune to one scene.
     """
     rows = (nearest_scene(scenes, target).where(F.col("search") == search)
+            .select("scene_id", F.unix_micros("acquired_at").alias("t_us"), "grid")
             .orderBy("scene_id").limit(1).collect())
     if not rows:
         return None
     r = rows[0]
-    return ChosenScene(int(r["scene_id"]), r["acquired_at"], _to_grid(r["grid"]))
+    return ChosenScene(int(r["scene_id"]), int(r["t_us"]), _to_grid(r["grid"]))
 
 
 def scenes_with_grids(scenes: DataFrame, search: str | None = "sentinel",
-                      collection: str | None = None) -> list[tuple[int, dt.datetime, Grid, float]]:
-    """Scene ids, times, grids and cloud cover of matching scenes that have a grid.
+                      collection: str | None = None) -> list[tuple[int, int, Grid, float]]:
+    """Scene ids, epoch-microsecond times, grids and cloud cover of scenes with a grid.
 
     The catalog is a small table (one row per scene); only these few fields
     reach the driver.
@@ -204,6 +206,7 @@ def scenes_with_grids(scenes: DataFrame, search: str | None = "sentinel",
     else:
         df = scenes.where(F.col("collection") == collection)
     rows = (df.where(F.col("grid").isNotNull())
-            .select("scene_id", "acquired_at", "grid", "cloud_cover").orderBy("scene_id").collect())
-    return [(int(r["scene_id"]), r["acquired_at"], _to_grid(r["grid"]), r["cloud_cover"])
+            .select("scene_id", F.unix_micros("acquired_at").alias("t_us"), "grid", "cloud_cover")
+            .orderBy("scene_id").collect())
+    return [(int(r["scene_id"]), int(r["t_us"]), _to_grid(r["grid"]), r["cloud_cover"])
             for r in rows]
