@@ -116,7 +116,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file (a marker or manifest) through Hadoop."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.open(jpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 __all__ = [
     "build_session", "checkpoint_dir", "work_root", "fresh_dir", "stable_dir",
-    "local_path", "path_exists", "list_dirs", "write_text",
+    "local_path", "path_exists", "list_dirs", "write_text", "read_text",
 ]
