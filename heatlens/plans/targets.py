@@ -110,6 +110,23 @@ def uhi_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.equal_width_histogram(read_table(spark, data_dir, "heat_readings"), "uhi_index", 30)
 
 
+# The histogram in SQL: bounds from one aggregate, every bin listed, empty bins 0.
+UHI_HISTOGRAM_SQL = """
+WITH v AS (SELECT uhi_index AS v FROM heat_readings WHERE uhi_index IS NOT NULL),
+r AS (SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+             CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi,
+             count(*) AS c FROM v),
+counted AS (
+  SELECT CAST(LEAST(29, FLOOR(30 * (v.v - r.lo) / (r.hi - r.lo))) AS INTEGER) AS bin, count(*) AS n
+  FROM v, r GROUP BY 1),
+bins AS (SELECT CAST(range AS INTEGER) AS bin FROM range(30))
+SELECT bins.bin, r.lo + bins.bin * (r.hi - r.lo) / 30 AS lower,
+       r.lo + (bins.bin + 1) * (r.hi - r.lo) / 30 AS upper, COALESCE(counted.n, 0) AS count
+FROM bins, r LEFT JOIN counted ON counted.bin = bins.bin
+WHERE r.c > 0
+"""
+
+
 def labelled_located(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_readings(read_table(spark, data_dir, "heat_readings")).where(
         F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
@@ -129,6 +146,16 @@ def uhi_spatial_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("uhi_index").alias("min_uhi"), F.max("uhi_index").alias("max_uhi"))
 
 
+# The heat grid in SQL: one row per reading_id, located and labelled, per 0.005° cell.
+UHI_SPATIAL_GRID_SQL = """
+WITH r AS (SELECT DISTINCT ON (reading_id) * FROM heat_readings),
+l AS (SELECT * FROM r WHERE longitude IS NOT NULL AND latitude IS NOT NULL AND uhi_index IS NOT NULL)
+SELECT CAST(FLOOR(longitude / 0.005) AS BIGINT) AS cell_x, CAST(FLOOR(latitude / 0.005) AS BIGINT) AS cell_y,
+       count(*) AS n, avg(uhi_index) AS mean_uhi, min(uhi_index) AS min_uhi, max(uhi_index) AS max_uhi
+FROM l GROUP BY 1, 2
+"""
+
+
 def hotspot_top_cells(spark: SparkSession, data_dir: str, k: int = 10,
                       min_readings: int = 5) -> DataFrame:
     """The ``k`` hottest map cells by mean heat index among cells with enough readings."""
@@ -139,6 +166,15 @@ def hotspot_top_cells(spark: SparkSession, data_dir: str, k: int = 10,
                       "cell_x", "cell_y", F.col("n").cast("bigint"), "mean_uhi")
 
 
+# The ten hottest cells with at least five readings, in SQL over the heat grid.
+HOTSPOT_TOP_CELLS_SQL = f"""
+WITH g AS ({UHI_SPATIAL_GRID_SQL}),
+ranked AS (SELECT CAST(row_number() OVER (ORDER BY mean_uhi DESC, cell_y, cell_x) AS INTEGER) AS rank,
+                  cell_x, cell_y, n, mean_uhi FROM g WHERE n >= 5)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+
 def readings_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings and mean heat index per minute, with a running count.
 
@@ -153,6 +189,19 @@ def readings_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.sum("n").over(w).cast("bigint").alias("cum_n"))
 
 
+# The per-minute profile in SQL: one row per reading_id with a strictly valid time.
+READINGS_TIME_PROFILE_SQL = r"""
+WITH r AS (SELECT DISTINCT ON (reading_id) * FROM heat_readings),
+t AS (SELECT uhi_index,
+             CASE WHEN regexp_full_match(datetime, '\d{1,2}-\d{1,2}-\d{4} \d{1,2}:\d{2}')
+                  THEN try_strptime(datetime, '%d-%m-%Y %H:%M') END AS observed_at
+      FROM r),
+per AS (SELECT observed_at, count(*) AS n, avg(uhi_index) AS mean_uhi FROM t
+        WHERE observed_at IS NOT NULL AND uhi_index IS NOT NULL GROUP BY observed_at)
+SELECT observed_at, n, mean_uhi, CAST(sum(n) OVER (ORDER BY observed_at) AS BIGINT) AS cum_n FROM per
+"""
+
+
 def approx_distinct_locations(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct (longitude, latitude) pairs of readings and sites.
 

@@ -46,6 +46,20 @@ def prepare_weather(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return spark.read.parquet(f"{out_dir}/weather").select(*WEATHER_COLUMNS)
 
 
+# The typed weather table in SQL: trimmed time text read in one of the three layouts.
+PREPARE_WEATHER_SQL = r"""
+WITH t AS (SELECT *, trim(date_time) AS tt FROM weather_obs)
+SELECT obs_id, sheet AS location,
+       CASE WHEN regexp_full_match(tt, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}( EDT)?')
+              THEN try_strptime(substr(tt, 1, 19), '%Y-%m-%d %H:%M:%S')
+            WHEN regexp_full_match(tt, '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2} (AM|PM)')
+              THEN try_strptime(tt, '%m/%d/%Y %I:%M %p')
+       END AS observed_at,
+       air_temp_c, rel_humidity_pct, wind_speed_ms, wind_dir_deg, solar_flux_wm2
+FROM t
+"""
+
+
 def describe_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of the five measurements over all sheets."""
     return profile.describe(read_table(spark, data_dir, "weather_obs"), WEATHER_MEASURES)
@@ -74,6 +88,18 @@ def weather_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("n_incomplete").cast("bigint"))
 
 
+# Hourly station weather in SQL over the typed table, equal observations once.
+WEATHER_HOURLY_SUMMARY_SQL = f"""
+WITH w AS ({PREPARE_WEATHER_SQL}),
+d AS (SELECT DISTINCT location, observed_at, air_temp_c, rel_humidity_pct, wind_speed_ms,
+             wind_dir_deg, solar_flux_wm2 FROM w WHERE observed_at IS NOT NULL)
+SELECT location, date_trunc('hour', observed_at) AS hour_start, count(*) AS n_obs,
+       avg(air_temp_c) AS mean_air_temp_c, avg(wind_speed_ms) AS mean_wind_speed_ms,
+       max(solar_flux_wm2) AS max_solar_flux_wm2
+FROM d GROUP BY 1, 2
+"""
+
+
 def distinct_observations(typed: DataFrame) -> DataFrame:
     """Rows with a time, counting once those equal in location, time and measurements."""
     return typed.where(F.col("observed_at").isNotNull()).dropDuplicates(

@@ -1,4 +1,4 @@
-"""Catalog and training queries against their DuckDB statements.
+"""Catalog, training, reading-profile and weather queries against their DuckDB statements.
 
 The statements are independent, set-based descriptions of the same results;
 both run over the small tables and over the copy with nulls, repeated rows
@@ -13,7 +13,7 @@ import math
 import duckdb
 import pytest
 
-from heatlens.plans import scenes, training
+from heatlens.plans import scenes, targets, training, weather
 
 TABLES = ["heat_readings", "score_sites", "footprints", "scenes", "sentinel_pixels",
           "landsat_pixels", "weather_stations", "weather_obs"]
@@ -25,6 +25,12 @@ CASES = [
     ("least_cloudy_scene", scenes.least_cloudy_scene, scenes.LEAST_CLOUDY_SCENE_SQL),
     ("training_table", training.training_table, training.TRAINING_TABLE_SQL),
     ("dedup_loss_report", training.dedup_loss_report, training.DEDUP_LOSS_REPORT_SQL),
+    ("uhi_histogram", targets.uhi_histogram, targets.UHI_HISTOGRAM_SQL),
+    ("uhi_spatial_grid", targets.uhi_spatial_grid, targets.UHI_SPATIAL_GRID_SQL),
+    ("hotspot_top_cells", targets.hotspot_top_cells, targets.HOTSPOT_TOP_CELLS_SQL),
+    ("readings_time_profile", targets.readings_time_profile, targets.READINGS_TIME_PROFILE_SQL),
+    ("prepare_weather", weather.prepare_weather, weather.PREPARE_WEATHER_SQL),
+    ("weather_hourly_summary", weather.weather_hourly_summary, weather.WEATHER_HOURLY_SUMMARY_SQL),
 ]
 
 
