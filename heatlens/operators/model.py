@@ -29,6 +29,9 @@ FOREST_SEED = 42
 FOREST_TREES = 100
 FOREST_DEPTH = 10
 FOREST_BINS = 64
+# Rows per task for iterative learners: a training row is a handful of doubles,
+# so half a million rows make a partition of a few tens of megabytes.
+TRAINING_ROWS_PER_PARTITION = 500_000
 
 
 def exact_split(df: DataFrame, key: str, test_fraction: float = 0.3, seed: int = SPLIT_SEED,
@@ -45,6 +48,18 @@ def exact_split(df: DataFrame, key: str, test_fraction: float = 0.3, seed: int =
         "_h", "_rn")
 
 
+def right_sized(df: DataFrame, n_rows: int) -> DataFrame:
+    """The same rows in ``ceil(n_rows / TRAINING_ROWS_PER_PARTITION)`` partitions at most.
+
+    Tree learners scan their input once per level of every tree group, and
+    each scan costs one task per partition; many near-empty partitions make
+    the fixed task cost dominate.  Merging is a narrow ``coalesce`` (no
+    shuffle) and never raises the partition count.
+    """
+    target = max(1, math.ceil(n_rows / TRAINING_ROWS_PER_PARTITION))
+    return df.coalesce(target) if target < df.rdd.getNumPartitions() else df
+
+
 def fold_assignment(df: DataFrame, key: str, folds: int, seed: int = SPLIT_SEED) -> DataFrame:
     """``fold`` in 0..folds−1, sizes differing by at most one, seeded and repeatable."""
     ranked = renumber(df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key))), ["_h", key], "_rn")
