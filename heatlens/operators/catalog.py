@@ -86,15 +86,21 @@ def search_scenes(scenes: DataFrame, searches=DEFAULT_SEARCHES, box=STUDY_BOX,
     null never matches); text comparisons are exact.
     """
     t = F.unix_micros(F.col("acquired_at"))
-    in_time = scenes.where((t >= F.lit(epoch_micros(start))) & (t < F.lit(epoch_micros(end_exclusive))))
-    touching = footprints_touching_box(footprint_polygons(in_time), box)
-    touched = in_time.join(touching, "scene_id", "left_semi")
-    names = []
+    conds = []
     for s in searches:
         cond = (F.col("collection") == s.collection) & (F.col("cloud_cover") < F.lit(s.max_cloud))
         if s.platforms is not None:
             cond = cond & F.col("platform").isin(list(s.platforms))
-        names.append(F.when(cond, F.lit(s.name)))
+        conds.append((s.name, cond))
+    any_search = F.lit(False)
+    for _, cond in conds:
+        any_search = any_search | cond
+    # Flat filters first, so only candidate scenes have their footprints parsed.
+    candidates = scenes.where((t >= F.lit(epoch_micros(start))) & (t < F.lit(epoch_micros(end_exclusive)))
+                              & any_search)
+    touching = footprints_touching_box(footprint_polygons(candidates), box)
+    touched = candidates.join(touching, "scene_id", "left_semi")
+    names = [F.when(cond, F.lit(name)) for name, cond in conds]
     return (touched
             .withColumn("search", F.explode(F.array_compact(F.array(*names)))))
 
