@@ -1,0 +1,27 @@
+"""Broadcast hints behind a checked size.
+
+A broadcast side is copied whole to every executor, so it is only hinted
+when a count proves it small.  Beyond the bound the join is left to
+Catalyst, which plans a shuffle (sort-merge) join and lets adaptive
+execution re-plan it at run time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is hinted for broadcast.  Catalog and
+# per-target tables are narrow, so this stays in the tens of megabytes.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    The count stops after ``max_rows + 1`` rows, so checking a large side
+    costs little more than reading its first partitions.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heatlens.operators.joins import broadcast_if_small
 from heatlens.session import checkpoint_dir
 
 # Relative rank error of the bracketing sketch.
@@ -53,7 +54,7 @@ def order_statistics(long: DataFrame, keys: list[str], value: str, targets: Data
     done = None
     for _ in range(max_rounds):
         open_t = state.where(F.col("_stat").isNull())
-        cand = (vals.join(F.broadcast(open_t.select(*keys, "tid", "_lo", "_hi")), keys)
+        cand = (vals.join(broadcast_if_small(open_t.select(*keys, "tid", "_lo", "_hi")), keys)
                 .where((F.col("_lo").isNull() | (F.col("_v") > F.col("_lo")))
                        & (F.col("_hi").isNull() | (F.col("_v") < F.col("_hi")))))
         sizes = cand.groupBy(*keys, "tid").agg(F.count("*").alias("_m"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from heatlens.functions.projection import FEET_PER_METRE, METRES_PER_US_FOOT, with_projected
 from heatlens.functions.spectral import all_zero, ndvi, ndwi, surface_temperature_c
 from heatlens.operators import catalog, sampling
+from heatlens.operators.joins import broadcast_if_small
 from heatlens.operators.proximity import nearest_k, pairs_within
 from heatlens.plans import buildings
 from heatlens.plans.rasters import _scene_array
@@ -92,7 +93,7 @@ def ndvi_time_series_at_points(spark: SparkSession, data_dir: str) -> DataFrame:
         "scene_id", "px_row", "px_col", ndvi("b08", "b04").alias("ndvi"))
     meta = sc.select("scene_id", "acquired_at", "cloud_cover")
     return (probes.join(pix, ["scene_id", "px_row", "px_col"], "left")
-            .join(F.broadcast(meta), "scene_id")
+            .join(broadcast_if_small(meta), "scene_id")
             .select("reading_id", "scene_id", "acquired_at", "cloud_cover", "ndvi"))
 
 

@@ -3,7 +3,7 @@
 Scenes are chosen on the catalog first; pixel scans are then filtered to
 those scene ids with literals, so Parquet row groups (or scene partitions)
 of other scenes are skipped.  Grids of the chosen scenes are a few rows and
-are joined by broadcast.
+are joined by broadcast once a count confirms they are small.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from heatlens.functions.spectral import (all_zero, ndbi, ndvi, ndwi, scale_refle
                                          surface_temperature_c)
 from heatlens.operators import catalog, sampling
 from heatlens.operators.catalog import Grid
+from heatlens.operators.joins import broadcast_if_small
 from heatlens.operators.quantiles import approx_rank_quantiles
 from heatlens.sources.sinks import write_point_layer
 from heatlens.sources.tables import SENTINEL_BANDS, read_table
@@ -58,9 +59,9 @@ def _pixels_of(spark: SparkSession, data_dir: str, table: str, ids: list[int]) -
 
 
 def with_centres(pixels: DataFrame, grids: DataFrame) -> DataFrame:
-    """Pixel centres in the grid's CRS, from a broadcast table of scene grids."""
+    """Pixel centres in the grid's CRS, from a small table of scene grids."""
     g = F.col("grid")
-    return (pixels.join(F.broadcast(grids), "scene_id")
+    return (pixels.join(broadcast_if_small(grids), "scene_id")
             .withColumn("x", sampling.pixel_centre_x(F.col("px_col"), g))
             .withColumn("y", sampling.pixel_centre_y(F.col("px_row"), g)))
 
@@ -116,7 +117,7 @@ def ndvi_layers_all_scenes(spark: SparkSession, data_dir: str, out_dir: str | No
     ids = _ids(found)
     pix = _pixels_of(spark, data_dir, "sentinel_pixels", ids).select(
         "scene_id", "px_row", "px_col", "b04", "b08")
-    layer = pix.join(F.broadcast(found), "scene_id").select(
+    layer = pix.join(broadcast_if_small(found), "scene_id").select(
         "scene_id", "px_row", "px_col", "acquired_at", ndvi("b08", "b04").alias("ndvi"))
     (layer.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("scene_id").parquet(out_dir))
@@ -328,7 +329,7 @@ def layer_crs(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in ["sentinel_pixels", "landsat_pixels"]:
         per_scene = read_table(spark, data_dir, name).groupBy("scene_id").agg(
             F.count("*").alias("n"))
-        parts.append(per_scene.join(F.broadcast(scenes), "scene_id", "left")
+        parts.append(per_scene.join(broadcast_if_small(scenes), "scene_id", "left")
                      .groupBy("epsg").agg(F.sum("n").alias("n_rows"))
                      .select(F.lit(name).alias("layer"), "epsg", F.col("n_rows").cast("bigint")))
     parts.append(scenes.groupBy("epsg").agg(F.count("*").alias("n_rows")).select(

@@ -1,0 +1,35 @@
+"""Broadcast hints are given only to sides a count proves small."""
+
+from __future__ import annotations
+
+from heatlens.operators.joins import broadcast_if_small
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_small_side_is_broadcast_and_large_side_is_not(spark):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(0, 1000).withColumnRenamed("id", "k")
+        small = spark.range(0, 5).withColumnRenamed("id", "k")
+        wide = spark.range(0, 50).withColumnRenamed("id", "k")
+
+        hinted = big.join(broadcast_if_small(small, max_rows=10), "k")
+        assert "BroadcastHashJoin" in _plan(hinted)
+        assert sorted(r.k for r in hinted.collect()) == list(range(5))
+
+        kept = big.join(broadcast_if_small(wide, max_rows=10), "k")
+        assert "BroadcastHashJoin" not in _plan(kept)
+        assert sorted(r.k for r in kept.collect()) == list(range(50))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_side_exactly_at_the_bound_is_broadcast(spark):
+    at_bound = broadcast_if_small(spark.range(0, 10), max_rows=10)
+    over_bound = broadcast_if_small(spark.range(0, 11), max_rows=10)
+    assert "strategy=broadcast" in at_bound._jdf.queryExecution().analyzed().toString()
+    assert "strategy=broadcast" not in over_bound._jdf.queryExecution().analyzed().toString()
