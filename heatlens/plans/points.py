@@ -118,7 +118,10 @@ def _corr_per_scene(spark: SparkSession, data_dir: str, search: str, table: str,
         pix = read_table(spark, data_dir, table).where(
             F.col("scene_id").isin([g[0] for g in gridded])).select(
             "scene_id", "px_row", "px_col", value_of().alias("v"))
-        pairs = probes.join(pix, ["scene_id", "px_row", "px_col"]).where(F.col("v").isNotNull())
+        # Readings × scenes is small next to the pixel table: when a count
+        # confirms it, pixels are matched map-side and never shuffled.
+        pairs = pix.join(broadcast_if_small(probes), ["scene_id", "px_row", "px_col"]).where(
+            F.col("v").isNotNull())
         stats = pairs.groupBy("scene_id").agg(
             F.count("*").alias("n_pairs"), F.corr("v", "uhi_index").alias("_c"),
             F.stddev_pop("v").alias("_sv"), F.stddev_pop("uhi_index").alias("_su"))
