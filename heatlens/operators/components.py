@@ -1,12 +1,15 @@
 """Connected components of a graph given as an edge DataFrame.
 
-Labels start as the vertex ids.  Each round takes, for every vertex, the
-smallest label among itself and its neighbours (a join of the edges with
-the labels and a ``min`` per vertex), then shortcuts every label to its
-label's label (pointer jumping), which halves chain lengths.  The rounds
-stop when no label changes; every vertex is then labelled with the smallest
-vertex id of its component.  Each round's labels are checkpointed so the
-lineage stays short and a lost executor only repeats one round.
+Edges are rewired until every component is a star around its smallest vertex.
+In each round all neighbours of a vertex are tied to the smallest of them:
+first the larger neighbours, then the smaller ones.  Neither step parts or
+joins components, and long chains shorten quickly, so a few rounds do.
+
+Each round finds a minimum per vertex, which Spark combines before the
+shuffle, and joins it back to the edges.  One side of that join has a single
+row per vertex, so adaptive execution can split a vertex with very many
+neighbours.  Each round's edges are written to shared storage: the lineage
+stays short and a lost executor repeats one round at most.
 """
 
 from __future__ import annotations
@@ -14,32 +17,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatlens.session import checkpoint_dir
+from heatlens.sources.stored import written
+
+
+def _with_smallest(edges: DataFrame) -> DataFrame:
+    """Edges with ``low``, the smallest of ``src`` and its neighbours."""
+    lows = edges.groupBy("src").agg(F.min("dst").alias("low"))
+    return edges.join(lows, "src").withColumn("low", F.least("src", "low"))
+
+
+def _rewired(edges: DataFrame) -> DataFrame:
+    """One round over edges with ``src`` > ``dst``, without repeats."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    larger = _with_smallest(both).where("dst > src").select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
+    smaller = _with_smallest(larger)
+    tied = smaller.select(F.explode(F.array("src", "dst")).alias("src"), F.col("low").alias("dst"))
+    return tied.where("src != dst").distinct()
+
+
+def _signature(edges: DataFrame) -> tuple:
+    """Number of edges and a sum of their hashes; equal for equal sets."""
+    mixed = F.xxhash64("src", "dst").cast("decimal(38,0)")
+    return tuple(edges.agg(F.count("*"), F.sum(mixed)).first())
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)`` for every vertex, component = smallest id in it.
 
     ``vertices`` has a ``long`` column ``id``; ``edges`` has ``src`` and
     ``dst`` (undirected; self-loops and repeats are harmless).
     """
-    checkpoint_dir(vertices.sparkSession)
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint(eager=True)
-    labels = vertices.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        via = (both.join(labels.withColumnRenamed("id", "dst").withColumnRenamed("label", "nl"), "dst")
-               .groupBy(F.col("src").alias("id")).agg(F.min("nl").alias("nl")))
-        step = (labels.join(via, "id", "left")
-                .select("id", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jumped = (step.join(step.select(F.col("id").alias("label"), F.col("label").alias("ll")),
-                            "label", "left")
-                  .select("id", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        jumped = jumped.checkpoint(eager=True)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    first = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    stars = written(first.where("src != dst").distinct(), "component-edges")
+    before, now = None, _signature(stars)
+    while now != before:
+        stars = written(_rewired(stars), "component-edges")
+        before, now = now, _signature(stars)
+    labels = stars.select(F.col("src").alias("id"), F.col("dst").alias("component"))
+    return vertices.join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
