@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatlens.llm.storage import table, written
+from heatlens.llm.storage import table
+from heatlens.sources.stored import written
 
 SHARDS = 40
 ROW_OVERHEAD = 16

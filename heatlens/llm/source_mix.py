@@ -25,7 +25,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatlens.llm.storage import table, written
+from heatlens.llm.storage import table
+from heatlens.sources.stored import written
 
 WORDS = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)

@@ -1,25 +1,10 @@
-"""Tables written between the steps of a job."""
+"""Access to the tables of a data folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from heatlens.session import fresh_dir
 
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder of the shared work area and read it back.
-
-    This computes the rows once, cuts the lineage in a way that survives lost
-    executors, and tells the optimizer the true size of the table, so joins
-    with it are broadcast only when it is small.
-    """
-    spark = df.sparkSession
-    path = fresh_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def table(spark, data_dir: str, name: str) -> DataFrame:
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
