@@ -172,6 +172,24 @@ def near_duplicate_groups(prints: DataFrame, key: str = "doc_id") -> DataFrame:
     return prints.drop("component_id").join(final, "print")
 
 
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Keep one document of each near-duplicate group, the one with the smallest key.
+
+    Rows that share a key stay if one of them is kept, but only once where
+    their texts are equal.  Rows without a key can't be told apart and stay.
+    """
+    prints = written(docs.select(F.col(key), simhash(F.col(text)).alias("print")), "document-prints")
+    named = near_duplicate_groups(prints, key).groupBy(key).agg(
+        F.every(F.col(key) != F.col("component_id")).alias("copy"), F.count("*").alias("rows"))
+    named = written(named.where("copy or rows > 1"), "document-copies")
+    kept = docs.join(named.where("copy").select(key), key, "left_anti").select(docs.columns)
+    repeated = named.where(f"not copy and rows > 1 and {key} is not null").select(key)
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, key, "left_semi").select(docs.columns).dropDuplicates([key, text])
+    return kept.join(repeated, key, "left_anti").select(docs.columns).unionByName(once)
+
+
 def document_groups(spark, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     docs = table(spark, data_dir, "documents").select("doc_id", simhash(F.col("text")).alias("print"))
