@@ -41,6 +41,8 @@ SAMPLED_PLACES = 4
 BLOCK_CHARACTERS = 20_000_000
 TRIPLE_BITS = 22
 UNKNOWN_WORD = 0
+#: Words share random bits by their number modulo this, which bounds the table of bits.
+WORD_KINDS = 1024
 
 
 def words_of(text: str | None) -> list[str]:
@@ -78,6 +80,8 @@ class BenchmarkIndex:
         self.similarity = similarity
         self.codes = {w: i for i, w in enumerate(dict.fromkeys(w for _, words in split for w in words), UNKNOWN_WORD + 1)}
         self.random = np.random.default_rng(seed)
+        longest = max((len(words) for _, words in split), default=0)
+        self.bits = self.random.integers(0, 2, (3 * longest, WALKS, WORD_KINDS), dtype=np.int8)
         classes = defaultdict(list)
         for key, words in split:
             classes[len(words)].append((key, np.array([self.codes[w] for w in words], np.int64)))
@@ -94,7 +98,6 @@ class BenchmarkIndex:
         made = {
             "length": length, "keys": [k for k, _ in members], "items": np.stack([w for _, w in members]),
             "allowed": edits_allowed(length, self.similarity),
-            "bits": self.random.integers(0, 2, (steps, WALKS, len(self.codes) + 2), dtype=np.int8),
             "places": np.sort(self.random.integers(0, steps, (WALKS, SAMPLES, SAMPLED_PLACES)), axis=2),
         }
         made["shared"] = max(1, length - 2 - 3 * made["allowed"])
@@ -119,9 +122,9 @@ class BenchmarkIndex:
         rows, walks = np.arange(len(windows)), np.arange(WALKS)[:, None]
         at = np.zeros((WALKS, len(windows)), np.int64)
         output = np.empty((3 * of["length"], WALKS, len(windows)), np.int64)
-        for step, bits in enumerate(of["bits"]):
+        for step, bits in enumerate(self.bits[:len(output)]):
             output[step] = word = padded[rows, at]
-            at = np.minimum(at + bits[walks, word], of["length"])
+            at = np.minimum(at + bits[walks, word % WORD_KINDS], of["length"])
         sampled = output[of["places"], walks[:, :, None]]
         weights = (end + 1) ** np.arange(SAMPLED_PLACES)
         return np.einsum("wspn,p->nws", sampled, weights).reshape(len(windows), -1)

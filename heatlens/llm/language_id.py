@@ -22,7 +22,7 @@ from heatlens.llm.storage import table
 
 BUCKET_BITS = 16
 ORDERS = 3
-SLICE = 1_000_000
+SLICE = 250_000
 UNKNOWN = "und"
 SPACE = 32
 
