@@ -4,8 +4,8 @@ Documents without a recognisable language go, near-duplicates are reduced to
 one, documents that leak benchmark items go, sources are mixed to target
 weights, and the result is cut into shards of equal bytes.  Every stage takes
 ``(spark, docs, data_dir)``, works on all documents that the one before it
-kept, and returns the columns of ``documents``; the last one adds ``shard``
-and ``slot``.
+kept, and returns the columns of ``documents``; the last one adds
+``shard``.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatlens.llm.byte_shards import ROW_OVERHEAD, shard_by_bytes
+from heatlens.llm.byte_shards import ROW_OVERHEAD, assign_shards
 from heatlens.llm.decontamination import find_leaks
 from heatlens.llm.language_id import UNKNOWN, fit_languages, identify_languages
 from heatlens.llm.simhash import drop_near_duplicates
@@ -60,11 +60,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the shard and slot of every document; shards have nearly equal bytes."""
+    """Add the shard of every document; shards have nearly equal bytes."""
     text = F.col("text")
     sized = docs.withColumns({"_size": F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + ROW_OVERHEAD,
                               "_hash": F.xxhash64(text)})
-    return shard_by_bytes(sized, "_size", ["_hash", "doc_id"]).select(*docs.columns, "shard", "slot")
+    return assign_shards(sized, "_size", ["_hash", "doc_id"]).select(*docs.columns, "shard")
 
 
 STAGES = [

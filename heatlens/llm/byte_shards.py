@@ -52,11 +52,29 @@ def shard_by_bytes(docs: DataFrame, size: str, order: list[str], shards: int = S
     middle = F.col("bytes_before") + F.col("bytes_inside") - F.col(size) / 2
     shard = F.least(F.lit(shards - 1), F.floor(middle / F.col("total") * shards)).cast("int")
     placed = placed.withColumns({"shard": F.coalesce(shard, F.lit(0)), "row": F.col("rows_before") + F.col("row_inside") - 1})
-    placed = written(placed.drop("part", "row_inside", "bytes_inside", "bytes_before", "rows_before", "total"), "shard-rows")
-    first = placed.groupBy("shard").agg(F.min("row").alias("first_row"))
+    placed = placed.drop("part", "row_inside", "bytes_inside", "bytes_before", "rows_before", "total")
+    # one row per shard
+    first = written(placed.groupBy("shard").agg(F.min("row").alias("first_row")), "shard-firsts")
     return placed.join(F.broadcast(first), "shard").withColumn("slot", F.col("row") - F.col("first_row")).drop("row", "first_row")
 
 
+def assign_shards(docs: DataFrame, size: str, order: list[str], shards: int = SHARDS) -> DataFrame:
+    """Add ``shard`` to wide rows, without moving them.
+
+    The shards are cut over the size and order columns alone.  Their first
+    rows then tell the shard of every row, so long texts are never shuffled.
+    Rows equal in all order columns stay in one shard.
+    """
+    placed = shard_by_bytes(docs.select(size, *order), size, order, shards)
+    cuts = placed.groupBy("shard").agg(F.min(F.struct(*order)).alias("first")).orderBy("shard").collect()
+    types = dict(docs.dtypes)
+    own, shard = F.struct(*order), F.lit(0)
+    for cut in cuts:
+        first = F.struct(*(F.lit(cut["first"][c]).cast(types[c]).alias(c) for c in order))
+        shard = F.when(own >= first, cut["shard"]).otherwise(shard)
+    return docs.drop("shard").withColumn("shard", shard)
+
+
 def sharded_documents(spark, data_dir: str) -> DataFrame:
     """The shard and slot of every document, shards being equal in bytes."""
     text = F.col("text")
