@@ -56,7 +56,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     copies = written(copies.toDF("mix_id", "mix_source", "copies"), "document-copies")
     same = F.equal_null("doc_id", "mix_id") & F.equal_null("source", "mix_source")
     repeated = F.explode(F.array_repeat(F.lit(1), F.col("copies")))
-    return docs.join(copies, same).select(*docs.columns, repeated.alias("_copy")).select(docs.columns)
+    # the copies grow with the documents, so they are merged at every size and never broadcast
+    return docs.join(copies.hint("merge"), same).select(*docs.columns, repeated.alias("_copy")).select(docs.columns)
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
