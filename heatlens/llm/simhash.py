@@ -85,11 +85,11 @@ def _half_variants(print_: Column) -> Column:
         F.filter(flips, lambda bit: half.bitwiseAND(bit) == 0), lambda bit: half.bitwiseOR(bit))))
 
 
-def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _compare(batches: Iterator[pd.DataFrame], crowd: int) -> Iterator[pd.DataFrame]:
     """Links among fingerprints that meet at a variant, from rows sorted by variant.
 
     A run of equal variants may go on in the next batch.  Members of a run
-    that grows beyond ``CROWD`` are passed on with a null partner.
+    that grows beyond ``crowd`` are passed on with a null partner.
     """
     held = np.zeros((0, 2), np.int64)
     crowded = None
@@ -99,7 +99,7 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = len(cuts) - 2
         for run in np.flatnonzero(np.diff(cuts) > 1):
             members = rows[cuts[run]:cuts[run + 1], 1]
-            if len(members) > CROWD or rows[cuts[run], 0] == crowded:
+            if len(members) > crowd or rows[cuts[run], 0] == crowded:
                 crowded = rows[cuts[run], 0]
                 yield pd.DataFrame({"src": members, "dst": pd.array([None] * len(members), "Int64")})
             elif run != last:
@@ -134,25 +134,26 @@ def _ball(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "far": np.tile(far, len(part))})
 
 
-def near_links(prints: DataFrame) -> DataFrame:
+def near_links(prints: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Links ``src``, ``dst`` that connect all distinct fingerprints within three bits.
 
     ``prints`` has a column ``print`` without repeats.  Not every near pair is
     listed, but any two near fingerprints are connected by listed links, each
-    of which is itself a near pair.
+    of which is itself a near pair.  Variants that more than ``crowd``
+    fingerprints share are linked through balls.
     """
     variants = prints.select("print", F.explode(_half_variants(F.col("print"))).alias("variant"))
     met = (variants.repartition("variant").sortWithinPartitions("variant")
-           .mapInPandas(_compare, "src long, dst long"))
+           .mapInPandas(lambda batches: _compare(batches, crowd), "src long, dst long"))
     met = written(met, "simhash-links")
-    crowd = met.where("dst is null").select(F.col("src").alias("print")).distinct()
-    ball = crowd.mapInPandas(_ball, "variant long, print long, far int")
+    crowded = met.where("dst is null").select(F.col("src").alias("print")).distinct()
+    ball = crowded.mapInPandas(_ball, "variant long, print long, far int")
     hub = F.min(F.when(F.col("far") < 2, F.col("print"))).over(Window.partitionBy("variant"))
     tied = ball.select(F.col("print").alias("src"), hub.alias("dst")).where("src != dst")
     return met.where("dst is not null").unionByName(tied).distinct()
 
 
-def near_duplicate_groups(prints: DataFrame, key: str = "doc_id") -> DataFrame:
+def near_duplicate_groups(prints: DataFrame, key: str = "doc_id", crowd: int = CROWD) -> DataFrame:
     """Add ``component_id`` to rows that have a ``print``.
 
     It is the smallest key among all rows that links lead to, the row itself
@@ -161,7 +162,7 @@ def near_duplicate_groups(prints: DataFrame, key: str = "doc_id") -> DataFrame:
     should be a stored table.
     """
     owners = written(prints.groupBy("print").agg(F.min(key).alias("owner")), "simhash-prints")
-    links = written(near_links(owners.select("print")), "simhash-near")
+    links = written(near_links(owners.select("print"), crowd), "simhash-near")
     ends = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     groups = connected_components(ends, links).withColumnRenamed("id", "print")
     linked = groups.join(owners, "print")
