@@ -52,7 +52,7 @@ def parse_geojson_polygons(text) -> Column:
     coords = header["coordinates"]
     poly = F.from_json(coords, _POLY_COORDS)
     multi = F.from_json(coords, _MULTI_COORDS)
-    as_poly = F.array(F.transform(poly, _as_points))
+    as_poly = F.when(poly.isNotNull(), F.array(F.transform(poly, _as_points)))
     as_multi = F.transform(multi, lambda p: F.transform(p, _as_points))
     return (F.when(gtype == "Polygon", as_poly)
             .when(gtype == "MultiPolygon", as_multi))

@@ -11,21 +11,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z, the very end: $ would let a final line break pass.
 # Decimal number: optional sign, digits with an optional point (or a point and
 # digits), optional exponent; surrounding white space allowed.
-DECIMAL_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+DECIMAL_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 # Ground reading time: day-month-year hour:minute, e.g. 24-07-2021 15:53.
-DAY_FIRST_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{2})$"
+DAY_FIRST_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{2})\z"
 
 # Station sheet times: ISO date and time, optionally followed by " EDT".
-ISO_SECONDS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})( EDT)?$"
+ISO_SECONDS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})( EDT)?\z"
 # Station sheet times: M/d/yyyy h:mm AM|PM.
-US_AMPM_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}) (AM|PM)$"
+US_AMPM_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}) (AM|PM)\z"
 
 # Footprint modification dates: ISO date-time with optional fraction, or MM/dd/yyyy.
-ISO_T_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2}(\.\d+)?)$"
-US_DATE_PATTERN = r"^(\d{2})/(\d{2})/(\d{4})$"
+ISO_T_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2}(\.\d+)?)\z"
+US_DATE_PATTERN = r"^(\d{2})/(\d{2})/(\d{4})\z"
 
 
 def _col(c) -> Column:

@@ -83,6 +83,25 @@ def lcc_2263_y(lon: Column, lat: Column) -> Column:
     return F.lit(FALSE_NORTHING_FT + RHO_0_FT) - _rho(lat) * F.cos(theta)
 
 
+# Coefficients of the series from conformal to geodetic latitude (Snyder 3-5), for sines of 2, 4, 6 and 8 times it.
+LATITUDE_SERIES = (
+    E2 / 2 + 5 * E2**2 / 24 + E2**3 / 12 + 13 * E2**4 / 360,
+    7 * E2**2 / 48 + 29 * E2**3 / 240 + 811 * E2**4 / 11520,
+    7 * E2**3 / 120 + 81 * E2**4 / 1120,
+    4279 * E2**4 / 161280,
+)
+
+
+def lon_lat_of_2263(x: Column, y: Column) -> tuple[Column, Column]:
+    """WGS84 longitude and latitude in degrees of a point in EPSG:2263 feet."""
+    east, south = x - FALSE_EASTING_FT, F.lit(RHO_0_FT + FALSE_NORTHING_FT) - y
+    longitude = F.degrees(F.atan2(east, south) / CONE_N) + LON_0
+    t = F.pow(F.sqrt(east * east + south * south) / RADIUS_K_FT, F.lit(1.0 / CONE_N))
+    conformal = F.lit(math.pi / 2) - 2 * F.atan(t)
+    series = [F.sin(2 * k * conformal) * c for k, c in enumerate(LATITUDE_SERIES, 1)]
+    return longitude, F.degrees(sum(series, conformal))
+
+
 def project_point(lon: Column, lat: Column) -> Column:
     """``struct(x, y)`` in EPSG:2263 feet; null when either input is null."""
     x = lcc_2263_x(lon, lat)

@@ -85,7 +85,8 @@ def search_scenes(scenes: DataFrame, searches=DEFAULT_SEARCHES, box=STUDY_BOX,
     ``[start, end_exclusive)``; cloud cover is strictly below the limit (a
     null never matches); text comparisons are exact.
     """
-    t = F.unix_micros(F.col("acquired_at"))
+    # constants of the column's own type, so that the filter reaches the Parquet scan
+    first, end = (F.timestamp_micros(F.lit(epoch_micros(t))) for t in (start, end_exclusive))
     conds = []
     for s in searches:
         cond = (F.col("collection") == s.collection) & (F.col("cloud_cover") < F.lit(s.max_cloud))
@@ -96,7 +97,7 @@ def search_scenes(scenes: DataFrame, searches=DEFAULT_SEARCHES, box=STUDY_BOX,
     for _, cond in conds:
         any_search = any_search | cond
     # Flat filters first, so only candidate scenes have their footprints parsed.
-    candidates = scenes.where((t >= F.lit(epoch_micros(start))) & (t < F.lit(epoch_micros(end_exclusive)))
+    candidates = scenes.where((F.col("acquired_at") >= first) & (F.col("acquired_at") < end)
                               & any_search)
     touching = footprints_touching_box(footprint_polygons(candidates), box)
     touched = candidates.join(touching, "scene_id", "left_semi")

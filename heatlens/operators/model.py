@@ -29,9 +29,9 @@ FOREST_SEED = 42
 FOREST_TREES = 100
 FOREST_DEPTH = 10
 FOREST_BINS = 64
-# Rows per task for iterative learners: a training row is a handful of doubles,
-# so half a million rows make a partition of a few tens of megabytes.
-TRAINING_ROWS_PER_PARTITION = 500_000
+# Partitions of the training rows. Part of the model's definition: another number draws other samples.
+# A training row is a few doubles, so each can hold tens of millions of rows.
+TRAINING_PARTITIONS = 8
 
 
 def exact_split(df: DataFrame, key: str, test_fraction: float = 0.3, seed: int = SPLIT_SEED,
@@ -48,16 +48,14 @@ def exact_split(df: DataFrame, key: str, test_fraction: float = 0.3, seed: int =
         "_h", "_rn")
 
 
-def right_sized(df: DataFrame, n_rows: int) -> DataFrame:
-    """The same rows in ``ceil(n_rows / TRAINING_ROWS_PER_PARTITION)`` partitions at most.
+def training_partitions(df: DataFrame, key: str, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+    """The same rows, dealt by a hash of ``key`` and sorted by it within each partition.
 
-    Tree learners scan their input once per level of every tree group, and
-    each scan costs one task per partition; many near-empty partitions make
-    the fixed task cost dominate.  Merging is a narrow ``coalesce`` (no
-    shuffle) and never raises the partition count.
+    Tree learners draw their bootstrap samples partition by partition.  With
+    rows always in the same place, a model doesn't depend on how its input
+    was partitioned, on its row count, or on the number of cores.
     """
-    target = max(1, math.ceil(n_rows / TRAINING_ROWS_PER_PARTITION))
-    return df.coalesce(target) if target < df.rdd.getNumPartitions() else df
+    return df.repartition(partitions, F.col(key)).sortWithinPartitions(key).checkpoint(eager=True)
 
 
 def fold_assignment(df: DataFrame, key: str, folds: int, seed: int = SPLIT_SEED) -> DataFrame:
@@ -143,7 +141,11 @@ class PopulationScaler(Estimator, _HasColumns, DefaultParamsReadable, DefaultPar
 def forest_pipeline(features: list[str], label: str, trees: int = FOREST_TREES,
                     depth: int = FOREST_DEPTH, bins: int = FOREST_BINS,
                     seed: int = FOREST_SEED) -> Pipeline:
-    """Imputer → scaler → assembler → random forest (bootstrap, all features per split)."""
+    """Imputer → scaler → assembler → random forest (bootstrap, all features per split).
+
+    With fewer than about twenty training rows a bootstrap sample can be
+    empty.  MLlib's tree then predicts 0, which pulls the forest's mean down.
+    """
     forest = RandomForestRegressor(
         featuresCol="features", labelCol=label, predictionCol="prediction",
         numTrees=trees, maxDepth=depth, maxBins=bins, seed=seed,

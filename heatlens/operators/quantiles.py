@@ -35,8 +35,7 @@ def _grid() -> list[float]:
     return [i / GRID_STEPS for i in range(GRID_STEPS + 1)]
 
 
-def order_statistics(long: DataFrame, keys: list[str], value: str, targets: DataFrame,
-                     max_rounds: int = 12) -> DataFrame:
+def order_statistics(long: DataFrame, keys: list[str], value: str, targets: DataFrame) -> DataFrame:
     """Exact k-th smallest non-null ``value`` per group, for given ranks.
 
     ``targets`` has the ``keys`` columns, a target id ``tid`` and a 1-based
@@ -52,7 +51,8 @@ def order_statistics(long: DataFrame, keys: list[str], value: str, targets: Data
     grid = _grid()
     checkpoint_dir(long.sparkSession)
     done = None
-    for _ in range(max_rounds):
+    # every round leaves out at least the bracket's ends, so all targets are settled in the end
+    while True:
         open_t = state.where(F.col("_stat").isNull())
         cand = (vals.join(broadcast_if_small(open_t.select(*keys, "tid", "_lo", "_hi")), keys)
                 .where((F.col("_lo").isNull() | (F.col("_v") > F.col("_lo")))

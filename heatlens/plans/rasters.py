@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatlens import session
-from heatlens.functions.projection import EPSG_2263, metres_to_feet
+from heatlens.functions.projection import EPSG_2263, lon_lat_of_2263, metres_to_feet
 from heatlens.functions.spectral import (all_zero, ndbi, ndvi, ndwi, scale_reflectance,
                                          surface_temperature_c)
 from heatlens.operators import catalog, sampling
@@ -339,3 +339,17 @@ def layer_crs(spark: SparkSession, data_dir: str) -> DataFrame:
         out = out.unionByName(p)
     return out.select("layer", F.col("epsg").cast("int"), "n_rows")
 
+
+
+def clip_raster(spark: SparkSession, data_dir: str, box=catalog.STUDY_BOX) -> DataFrame:
+    """Pixels of all matching Sentinel-2 scenes whose centre lies in a longitude-latitude box.
+
+    Pixels keep their place in their scene's grid, fill included.
+    """
+    found = catalog.search_scenes(_scenes(spark, data_dir)).where(F.col("search") == "sentinel").select("scene_id", "grid")
+    centred = with_centres(read_table(spark, data_dir, "sentinel_pixels"), found.where(F.col("grid").isNotNull()))
+    longitude, latitude = lon_lat_of_2263(F.col("x"), F.col("y"))
+    west, south, east, north = box
+    return (centred.withColumns({"longitude": longitude, "latitude": latitude})
+            .where(F.col("longitude").between(west, east) & F.col("latitude").between(south, north))
+            .select("scene_id", "px_row", "px_col", "longitude", "latitude", *SENTINEL_BANDS))

@@ -108,8 +108,10 @@ def distinct_observations(typed: DataFrame) -> DataFrame:
 
 def hourly_summary(typed: DataFrame) -> DataFrame:
     """Hourly count, mean temperature and wind, and peak solar flux per location."""
-    return distinct_observations(typed).groupBy(
-        "location", F.date_trunc("hour", F.col("observed_at")).alias("hour_start")).agg(
+    at = F.col("observed_at")
+    # built from the wall-clock fields, as date_trunc would go through the session's time zone
+    hour = F.make_timestamp_ntz(F.year(at), F.month(at), F.dayofmonth(at), F.hour(at), F.lit(0), F.lit(0))
+    return distinct_observations(typed).groupBy("location", hour.alias("hour_start")).agg(
         F.count("*").cast("bigint").alias("n_obs"),
         F.avg("air_temp_c").alias("mean_air_temp_c"),
         F.avg("wind_speed_ms").alias("mean_wind_speed_ms"),

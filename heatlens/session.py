@@ -106,6 +106,17 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
 
 
+def file_versions(spark: SparkSession, path: str) -> list[str]:
+    """Path, size and time of change of every file at or below ``path``."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(jpath, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return sorted(found)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a marker or manifest) through Hadoop."""
     jvm = spark.sparkContext._jvm
@@ -130,5 +141,5 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 __all__ = [
     "build_session", "checkpoint_dir", "work_root", "fresh_dir", "stable_dir",
-    "local_path", "path_exists", "list_dirs", "write_text", "read_text",
+    "local_path", "path_exists", "list_dirs", "file_versions", "write_text", "read_text",
 ]

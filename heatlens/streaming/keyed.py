@@ -55,12 +55,18 @@ def _manifest(spark: SparkSession, table_dir: str) -> tuple[str | None, set[str]
     return lines[0], set(lines[1:])
 
 
+def _finished_batches(spark: SparkSession, table_dir: str) -> list[str]:
+    """Ids of batches whose write was completed; an interrupted one awaits its rerun."""
+    stored = [b for b in session.list_dirs(spark, f"{table_dir}/batches") if b.startswith("batch=")]
+    return sorted(b[len("batch="):] for b in stored
+                  if session.path_exists(spark, f"{table_dir}/batches/{b}/_SUCCESS"))
+
+
 def weather_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The keyed table: one row per (location, observed_at), highest obs_id."""
     snapshot, covered = _manifest(spark, table_dir)
-    batches = [b for b in session.list_dirs(spark, f"{table_dir}/batches")
-               if b.startswith("batch=") and b[len("batch="):] not in covered]
-    parts = [spark.read.parquet(f"{table_dir}/batches/{b}").select(*TABLE_COLUMNS) for b in batches]
+    batches = [b for b in _finished_batches(spark, table_dir) if b not in covered]
+    parts = [spark.read.parquet(f"{table_dir}/batches/batch={b}").select(*TABLE_COLUMNS) for b in batches]
     if snapshot:
         parts.append(spark.read.parquet(f"{table_dir}/snapshots/{snapshot}").select(*TABLE_COLUMNS))
     if not parts:
@@ -73,8 +79,7 @@ def weather_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def compact_weather_table(spark: SparkSession, table_dir: str) -> None:
     """Fold every stored batch into a new snapshot and publish it."""
-    batches = sorted(b[len("batch="):] for b in session.list_dirs(spark, f"{table_dir}/batches")
-                     if b.startswith("batch="))
+    batches = _finished_batches(spark, table_dir)
     name = f"s-{uuid.uuid4().hex[:12]}"
     current = weather_table(spark, table_dir)
     current.write.mode("overwrite").parquet(f"{table_dir}/snapshots/{name}")

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from heatlens.sources.tables import SENTINEL_BANDS
 
+#: Rows of a scene that one task writes into one file.
+ROWS_PER_FILE = 1024
 PIXEL_COLUMNS = ["scene_id", "px_row", "px_col", *SENTINEL_BANDS]
 _BATCH_ID = re.compile(r"^[A-Za-z0-9_.-]+$")
 
@@ -26,7 +28,8 @@ def load_pixel_batch(batch: DataFrame, store_dir: str, batch_id: str) -> None:
     if not _BATCH_ID.match(batch_id):
         raise ValueError(f"batch id must be a plain name: {batch_id!r}")
     rows = batch.select(*PIXEL_COLUMNS).withColumn("batch", F.lit(batch_id))
-    (rows.repartition("scene_id").write.mode("overwrite")
+    # blocks of rows, so that a large scene is written by several tasks and a small one to a single file
+    (rows.repartition("scene_id", F.floor(F.col("px_row") / ROWS_PER_FILE)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("scene_id", "batch").parquet(store_dir))
 

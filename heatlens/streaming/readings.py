@@ -28,6 +28,14 @@ from heatlens.sources.tables import SCHEMAS
 
 def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        # both outputs are written from one evaluation of the stream's stateful part
+        batch.persist()
+        try:
+            write_both(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def write_both(batch: DataFrame, batch_id: int) -> None:
         typed = batch.withColumn("observed_at", parse_day_first("datetime"))
         good = (with_projected(typed.where(F.col("observed_at").isNotNull()))
                 .withColumn("epsg", F.lit(EPSG_2263).cast("int")).select(*TARGET_COLUMNS))

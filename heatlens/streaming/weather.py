@@ -16,7 +16,7 @@ failure rewrites the same folder with the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -58,9 +58,8 @@ def current_hourly_weather(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per batch, the hours it updated that an earlier batch had already written."""
-    updates = spark.read.parquet(f"{out_dir}/updates").select("location", "hour_start", "batch_id")
-    first = updates.groupBy("location", "hour_start").agg(F.min("batch_id").alias("_first"))
-    return (updates.join(first, ["location", "hour_start"])
-            .where(F.col("batch_id") > F.col("_first"))
-            .groupBy("batch_id").agg(F.count("*").cast("bigint").alias("n_late_hours")))
+    """Per batch, the observations that came for hours an earlier batch had already written."""
+    updates = spark.read.parquet(f"{out_dir}/updates")
+    before = F.lag("n_obs").over(Window.partitionBy("location", "hour_start").orderBy("batch_id"))
+    return (updates.select("batch_id", (F.col("n_obs") - before).alias("late"))
+            .groupBy("batch_id").agg(F.coalesce(F.sum("late"), F.lit(0)).alias("n_late_rows")))
