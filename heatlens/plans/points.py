@@ -30,9 +30,6 @@ KERNEL_SIGMA_M = 100.0
 KERNEL_CUTOFF_M = 300.0
 WATER_MAX_M = 1000.0
 KNN_K = 10
-# First cell size of the nearest-reading search, in feet.
-KNN_START_FT = 400.0
-WATER_START_FT = 500.0
 
 
 def _scenes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,7 +272,7 @@ def distance_to_water(spark: SparkSession, data_dir: str) -> DataFrame:
         return readings.select("reading_id", F.lit(None).cast("double").alias("water_distance_m"))
     water = water.withColumn("wid", F.col("px_row").cast("long") * 1_000_000 + F.col("px_col"))
     near = nearest_k(readings, water.select("wid", "rx", "ry"), 1, "reading_id", "wid",
-                     WATER_START_FT, max_distance=WATER_MAX_M * FEET_PER_METRE)
+                     max_distance=WATER_MAX_M * FEET_PER_METRE)
     if near is None:
         return readings.select("reading_id", F.lit(None).cast("double").alias("water_distance_m"))
     got = near.select("reading_id", (F.col("dist") * F.lit(METRES_PER_US_FOOT)).alias("water_distance_m"))
@@ -288,7 +285,7 @@ def knn_uhi_at_sites(spark: SparkSession, data_dir: str, k: int = KNN_K) -> Data
         "reading_id", "uhi_index", F.col("x_ft").alias("rx"), F.col("y_ft").alias("ry"))
     sites = with_projected(read_table(spark, data_dir, "score_sites"), x="x", y="y").select(
         "site_id", "x", "y")
-    near = nearest_k(sites, readings, k, "site_id", "reading_id", KNN_START_FT)
+    near = nearest_k(sites, readings, k, "site_id", "reading_id")
     if near is None:
         return sites.select("site_id", *[F.lit(None).cast("double").alias(c)
                                          for c in ["uhi_knn", "nearest_m", "farthest_m"]])

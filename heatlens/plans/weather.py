@@ -28,8 +28,6 @@ SUNNY_FLUX_WM2 = 600.0
 # The hour of the ground campaign, wall-clock time.
 CAMPAIGN_HOUR_START = "2021-07-24 15:00:00"
 CAMPAIGN_HOUR_END = "2021-07-24 16:00:00"
-# First search radius for the nearest station, in feet.
-STATION_SEARCH_FT = 5000.0
 
 
 def typed_weather(obs: DataFrame) -> DataFrame:
@@ -144,7 +142,7 @@ def weather_at_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = typed_weather(read_table(spark, data_dir, "weather_obs"))
     obs = typed.where(F.col("observed_at").isNotNull())
     stations = observed_stations(spark, data_dir, obs).select("station_id", "sheet", "rx", "ry")
-    near = nearest_k(readings, stations, 1, "reading_id", "station_id", STATION_SEARCH_FT)
+    near = nearest_k(readings, stations, 1, "reading_id", "station_id")
     cols = ["reading_id", "station_id", "location", "observed_at", "air_temp_c",
             "rel_humidity_pct", "wind_speed_ms", "solar_flux_wm2"]
     if near is None:

@@ -6,7 +6,7 @@ import math
 import random
 
 from heatlens.operators.components import connected_components
-from heatlens.operators.proximity import nearest_k, pairs_within
+from heatlens.operators.proximity import CELL_ROWS, cell_pyramid, cells_to_search, nearest_k, pairs_within
 
 
 def _points(n, seed, spread=100.0):
@@ -32,7 +32,7 @@ def test_nearest_k_matches_brute_force(spark):
     ldf = spark.createDataFrame(left, "lid long, x double, y double")
     rdf = spark.createDataFrame(right, "rid long, rx double, ry double")
     got = {}
-    for r in nearest_k(ldf, rdf, 5, "lid", "rid", start_size=5.0).collect():
+    for r in nearest_k(ldf, rdf, 5, "lid", "rid").collect():
         got.setdefault(r["lid"], []).append((r["rank"], r["rid"]))
     for lid, x, y in left:
         want = sorted(right, key=lambda p: (math.hypot(x - p[1], y - p[2]), p[0]))[:5]
@@ -44,10 +44,37 @@ def test_nearest_k_max_distance(spark):
     right = [(10, 1.0, 0.0), (11, 3.0, 0.0), (12, 50.0, 0.0)]
     ldf = spark.createDataFrame(left, "lid long, x double, y double")
     rdf = spark.createDataFrame(right, "rid long, rx double, ry double")
-    got = nearest_k(ldf, rdf, 1, "lid", "rid", start_size=2.0, max_distance=10.0).collect()
+    got = nearest_k(ldf, rdf, 1, "lid", "rid", max_distance=10.0).collect()
     assert [(r["lid"], r["rid"]) for r in got] == [(1, 10)]
 
 
+def test_nearest_k_search_stays_narrow_as_points_multiply(spark):
+    # the last origin lies far from all points, like a reading with a GPS error
+    origins = spark.createDataFrame(_points(30, 8) + [(99, 90000.0, -70000.0)], "lid long, x double, y double")
+
+    def met(n):
+        right = spark.createDataFrame([(i, x / 7, y / 7) for i, x, y in _points(n, 9, 700.0)], "rid long, rx double, ry double")
+        points, cells, depth = cell_pyramid(right, "rx", "ry")
+        searched = cells_to_search(origins, cells, depth, 3, "lid", "x", "y")
+        pairs = dict(searched.join(points, ["_cx", "_cy"]).groupBy("lid").count().collect())
+        assert len(pairs) == 31
+        return max(pairs.values())
+
+    # no more than a block of 3 x 3 full cells, however many points there are
+    assert met(4000) <= 9 * CELL_ROWS
+    assert met(40000) <= 9 * CELL_ROWS
+
+
+def test_nearest_k_with_repeats_nulls_and_one_crowded_place(spark):
+    left = [(1, 0.0, 0.0), (1, 0.0, 0.0), (2, None, 5.0), (3, 4.0, 3.0)]
+    right = [(i, 4.0, 3.0) for i in range(500, 0, -1)] + [(900, 0.0, 1.0), (901, None, None)]
+    ldf = spark.createDataFrame(left, "lid long, x double, y double")
+    rdf = spark.createDataFrame(right, "rid long, rx double, ry double")
+    got = sorted((r["lid"], r["rank"], r["rid"], r["dist"]) for r in nearest_k(ldf, rdf, 2, "lid", "rid").collect())
+    assert got == [(1, 1, 900, 1.0), (1, 2, 1, 5.0), (3, 1, 1, 0.0), (3, 2, 2, 0.0)]
+    assert nearest_k(ldf, rdf.where("rid = 901"), 2, "lid", "rid") is None
+
+
 def test_connected_components_match_union_find(spark):
     rnd = random.Random(5)
     n = 120
