@@ -9,13 +9,14 @@ is the cell that names the zone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heatlens.functions.projection import METRES_PER_US_FOOT
 from heatlens.operators.components import connected_components
 from heatlens.plans.points import water_pixels
 from heatlens.plans.targets import uhi_spatial_grid
+from heatlens.sources.stored import written
 
 HOT_MEAN_UHI = 1.0
 # Cell ids: (row + 2^30) · 2^31 + (column + 2^30), ordered by row, then column.
@@ -38,8 +39,8 @@ def neighbour_edges(cells: DataFrame, row: str, col: str, offsets) -> DataFrame:
 
 def hot_zone_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones of touching (eight-neighbour) map cells with mean heat index above 1.0."""
-    hot = uhi_spatial_grid(spark, data_dir).where(F.col("mean_uhi") > HOT_MEAN_UHI).select(
-        "cell_x", "cell_y", "n").cache()
+    hot = written(uhi_spatial_grid(spark, data_dir).where(F.col("mean_uhi") > HOT_MEAN_UHI).select(
+        "cell_x", "cell_y", "n"), "hot-cells")
     # Half of the eight neighbours suffice: edges are undirected.
     edges = neighbour_edges(hot, "cell_y", "cell_x", [(0, 1), (1, -1), (1, 0), (1, 1)])
     verts = hot.select(_cell_id(F.col("cell_y"), F.col("cell_x")).alias("id"), "cell_x", "cell_y", "n")
@@ -53,22 +54,32 @@ def hot_zone_components(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("zone_cells").cast("bigint"), F.col("zone_readings").cast("bigint"))
 
 
+def water_bodies(water: DataFrame) -> DataFrame:
+    """Edge-connected bodies of pixels ``px_row, px_col``: their first pixel and ``n_pixels``.
+
+    Neighbours within a row are merged into runs first.  The graph then has one
+    vertex per run, and two runs are linked where one lies below the other.
+    """
+    in_row = Window.partitionBy("px_row").orderBy("px_col")
+    start = F.min("px_col").over(Window.partitionBy("px_row", "_run"))
+    pixels = water.withColumn("_run", F.col("px_col") - F.dense_rank().over(in_row)).select(
+        "px_row", "px_col", start.alias("first_col"), _cell_id(F.col("px_row"), start).alias("id"))
+    pixels = written(pixels, "water-runs")
+    below = pixels.select((F.col("px_row") - 1).alias("px_row"), "px_col", F.col("id").alias("dst"))
+    links = pixels.select("px_row", "px_col", F.col("id").alias("src")).join(below, ["px_row", "px_col"])
+    runs = pixels.groupBy("id", "px_row", "first_col").agg(F.count("*").alias("n"))
+    bodies = connected_components(runs.select("id"), links.select("src", "dst").distinct())
+    return runs.join(bodies, "id").groupBy("component").agg(
+        F.min(F.struct("px_row", "first_col")).alias("first"), F.sum("n").alias("n_pixels")).select(
+        F.col("first.px_row").alias("first_row"), F.col("first.first_col").alias("first_col"), "n_pixels")
+
+
 def water_body_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edge-connected water pixels of the chosen Sentinel-2 scene, with size and area."""
     water, scene = water_pixels(spark, data_dir)
-    schema = "first_row int, first_col int, n_pixels bigint, area_m2 double"
     if water is None:
-        return spark.createDataFrame([], schema)
-    w = water.select("px_row", "px_col").cache()
-    edges = neighbour_edges(w, "px_row", "px_col", [(0, 1), (1, 0)])
-    verts = w.select(_cell_id(F.col("px_row"), F.col("px_col")).alias("id"), "px_row", "px_col")
-    comp = connected_components(verts.select("id"), edges)
-    g = scene.grid
-    cell_m2 = g.dx * g.dy * METRES_PER_US_FOOT * METRES_PER_US_FOOT
-    return (verts.join(comp, "id").groupBy("component").agg(
-        F.min_by(F.struct("px_row", "px_col"), F.col("id")).alias("f"),
-        F.count("*").alias("n_pixels"))
-        .select(F.col("f.px_row").cast("int").alias("first_row"),
-                F.col("f.px_col").cast("int").alias("first_col"),
-                F.col("n_pixels").cast("bigint"),
-                (F.col("n_pixels") * F.lit(cell_m2)).alias("area_m2")))
+        return spark.createDataFrame([], "first_row int, first_col int, n_pixels bigint, area_m2 double")
+    cell_m2 = scene.grid.dx * scene.grid.dy * METRES_PER_US_FOOT * METRES_PER_US_FOOT
+    return water_bodies(water.select("px_row", "px_col")).select(
+        F.col("first_row").cast("int"), F.col("first_col").cast("int"), "n_pixels",
+        (F.col("n_pixels") * F.lit(cell_m2)).alias("area_m2"))
