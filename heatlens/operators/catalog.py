@@ -201,6 +201,12 @@ def chosen_scene(scenes: DataFrame, search: str = "sentinel",
     return ChosenScene(int(r["scene_id"]), int(r["t_us"]), _to_grid(r["grid"]))
 
 
+def gridded_scenes(scenes: DataFrame, search: str) -> DataFrame:
+    """``scene_id, acquired_at, grid`` of the matching scenes that have a grid."""
+    found = search_scenes(scenes).where((F.col("search") == search) & F.col("grid").isNotNull())
+    return found.select("scene_id", "acquired_at", "grid")
+
+
 def scenes_with_grids(scenes: DataFrame, search: str | None = "sentinel",
                       collection: str | None = None) -> list[tuple[int, int, Grid, float]]:
     """Scene ids, epoch-microsecond times, grids and cloud cover of scenes with a grid.

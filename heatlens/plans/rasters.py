@@ -21,6 +21,7 @@ from heatlens.operators import catalog, sampling
 from heatlens.operators.catalog import Grid
 from heatlens.operators.joins import broadcast_if_small
 from heatlens.operators.quantiles import approx_rank_quantiles
+from heatlens.operators.regrid import on_grid
 from heatlens.sources.sinks import write_point_layer
 from heatlens.sources.tables import SENTINEL_BANDS, read_table
 
@@ -189,12 +190,6 @@ def scene_band_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("s.max_valid").cast("int").alias("max_valid"), "s.mean_valid")
 
 
-def _grid_literal(g: Grid) -> F.Column:
-    return F.struct(F.lit(g.epsg).alias("epsg"), F.lit(g.x0).alias("x0"), F.lit(g.y0).alias("y0"),
-                    F.lit(g.dx).alias("dx"), F.lit(g.dy).alias("dy"),
-                    F.lit(g.width).alias("width"), F.lit(g.height).alias("height"))
-
-
 def grid_cells(spark: SparkSession, g: Grid) -> DataFrame:
     """Every cell of a grid with its centre, generated by ``spark.range``."""
     n = g.width * g.height
@@ -204,42 +199,23 @@ def grid_cells(spark: SparkSession, g: Grid) -> DataFrame:
                               "y": sampling.pixel_centre_y(F.col("px_row"), g)})
 
 
-def _scene_array(scenes: list) -> F.Column:
-    """A literal array of (scene_id, acquired_at micros, cloud, grid) structs."""
-    return F.array(*[F.struct(F.lit(sid).cast("bigint").alias("sid"),
-                              F.lit(int(t_us)).alias("t_us"),
-                              _grid_literal(g).alias("g"))
-                     for sid, t_us, g, _ in scenes])
-
-
 def median_mosaic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-cell median NDVI over all matching Sentinel-2 scenes, on the chosen grid."""
     target = _chosen(spark, data_dir)
     if target is None or target.grid is None:
         return spark.createDataFrame([], "px_row int, px_col int, n_scenes bigint, ndvi_median double")
-    scenes = catalog.scenes_with_grids(_scenes(spark, data_dir), "sentinel")
     cells = grid_cells(spark, target.grid)
-    pix = _pixels_of(spark, data_dir, "sentinel_pixels", [s[0] for s in scenes]).select(
-        F.col("scene_id").alias("sid"), F.col("px_row").alias("sr"), F.col("px_col").alias("sc"),
-        ndvi("b08", "b04").alias("ndvi"))
-    if scenes:
-        probes = cells.withColumn("s", F.explode(_scene_array(scenes))).select(
-            "px_row", "px_col", F.col("s.sid").alias("sid"),
-            sampling.containing_row(F.col("y"), F.col("s.g")).alias("sr"),
-            sampling.containing_col(F.col("x"), F.col("s.g")).alias("sc"),
-            F.col("s.g.width").alias("w"), F.col("s.g.height").alias("h"))
-        probes = probes.where((F.col("sr") >= 0) & (F.col("sr") < F.col("h"))
-                              & (F.col("sc") >= 0) & (F.col("sc") < F.col("w")))
-        vals = probes.join(pix, ["sid", "sr", "sc"]).groupBy("px_row", "px_col").agg(
-            F.count("ndvi").alias("n_scenes"), F.median("ndvi").alias("ndvi_median"))
-    else:
-        vals = spark.createDataFrame([], "px_row int, px_col int, n_scenes bigint, ndvi_median double")
+    pix = read_table(spark, data_dir, "sentinel_pixels").select("scene_id", "px_row", "px_col", ndvi("b08", "b04").alias("ndvi"))
+    scenes = catalog.gridded_scenes(_scenes(spark, data_dir), "sentinel")
+    vals = on_grid(pix, scenes, target.grid).groupBy("px_row", "px_col").agg(
+        F.count("ndvi").alias("n_scenes"), F.median("ndvi").alias("ndvi_median"))
     return cells.select("px_row", "px_col").join(vals, ["px_row", "px_col"], "left").select(
         "px_row", "px_col", F.coalesce("n_scenes", F.lit(0)).cast("bigint").alias("n_scenes"),
         "ndvi_median")
 
 
-def _usable() -> F.Column:
+def usable() -> F.Column:
+    """The pixel is neither cloud nor fill."""
     return (F.col("b02") < CLOUD_BLUE_LIMIT) & ((F.col("b08") + F.col("b04")) > 0)
 
 
@@ -251,35 +227,17 @@ def cloud_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     sp = read_table(spark, data_dir, "sentinel_pixels")
     own = sp.where(F.col("scene_id") == target.scene_id).select(
-        "px_row", "px_col", _usable().alias("_ok"), ndvi("b08", "b04").alias("ndvi"))
-    with_pixels = {int(r[0]) for r in sp.select("scene_id").distinct().collect()}
-    others = [s for s in catalog.scenes_with_grids(_scenes(spark, data_dir), None, "sentinel-2-l2a")
-              if s[0] != target.scene_id and s[0] in with_pixels]
+        "px_row", "px_col", usable().alias("_ok"), ndvi("b08", "b04").alias("ndvi"))
     kept = own.where("_ok").select("px_row", "px_col", "ndvi",
                                    F.lit(target.scene_id).cast("bigint").alias("source_scene_id"))
     gaps = own.where(~F.col("_ok")).select("px_row", "px_col")
-    if not others:
-        filled = gaps.select("px_row", "px_col", F.lit(None).cast("double").alias("ndvi"),
-                             F.lit(None).cast("bigint").alias("source_scene_id"))
-        return kept.unionByName(filled)
-    t0 = target.acquired_us
-    g = target.grid
-    centred = gaps.withColumns({"x": sampling.pixel_centre_x(F.col("px_col"), g),
-                                "y": sampling.pixel_centre_y(F.col("px_row"), g)})
-    probes = centred.withColumn("s", F.explode(_scene_array(others))).select(
-        "px_row", "px_col", F.col("s.sid").alias("sid"), F.col("s.t_us").alias("t_us"),
-        sampling.containing_row(F.col("y"), F.col("s.g")).alias("sr"),
-        sampling.containing_col(F.col("x"), F.col("s.g")).alias("sc"),
-        F.col("s.g.width").alias("w"), F.col("s.g.height").alias("h"))
-    probes = probes.where((F.col("sr") >= 0) & (F.col("sr") < F.col("h"))
-                          & (F.col("sc") >= 0) & (F.col("sc") < F.col("w")))
-    src = sp.where(F.col("scene_id").isin([s[0] for s in others]) & _usable()).select(
-        F.col("scene_id").alias("sid"), F.col("px_row").alias("sr"), F.col("px_col").alias("sc"),
-        ndvi("b08", "b04").alias("src_ndvi"))
-    rank = F.struct(F.abs(F.col("t_us") - F.lit(t0)).alias("d"), F.col("t_us"), F.col("sid"))
-    best = probes.join(src, ["sid", "sr", "sc"]).groupBy("px_row", "px_col").agg(
-        F.min_by(F.struct(F.col("src_ndvi").alias("ndvi"), F.col("sid").alias("source_scene_id")),
-                 rank).alias("b"))
+    others = _scenes(spark, data_dir).where(
+        (F.col("collection") == "sentinel-2-l2a") & F.col("grid").isNotNull() & (F.col("scene_id") != target.scene_id))
+    clear = sp.where(usable()).select("scene_id", "px_row", "px_col", ndvi("b08", "b04").alias("ndvi"))
+    offers = on_grid(clear, others.select("scene_id", F.unix_micros("acquired_at").alias("t_us"), "grid"), target.grid)
+    closest = F.struct(F.abs(F.col("t_us") - target.acquired_us), "t_us", "scene_id")
+    best = offers.join(gaps, ["px_row", "px_col"], "left_semi").groupBy("px_row", "px_col").agg(
+        F.min_by(F.struct("ndvi", F.col("scene_id").alias("source_scene_id")), closest).alias("b"))
     filled = gaps.join(best, ["px_row", "px_col"], "left").select(
         "px_row", "px_col", F.col("b.ndvi").alias("ndvi"),
         F.col("b.source_scene_id").cast("bigint").alias("source_scene_id"))
