@@ -17,8 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatlens.operators.joins import broadcast_if_small
-from heatlens.session import checkpoint_dir
+from heatlens.sources.stored import written
 
 # Relative rank error of the bracketing sketch.
 SKETCH_ACCURACY = 10000
@@ -26,9 +25,6 @@ SKETCH_ACCURACY = 10000
 GRID_STEPS = 1000
 # A bracket with at most this many values is sorted in one task.
 SORT_LIMIT = 200_000
-# Groups up to this size use Spark's exact ``percentile`` aggregate, whose
-# per-group state is a map of distinct values; larger groups are bracketed.
-DIRECT_LIMIT = 2_000_000
 
 
 def _grid() -> list[float]:
@@ -48,17 +44,17 @@ def order_statistics(long: DataFrame, keys: list[str], value: str, targets: Data
                            F.lit(None).cast("double").alias("_lo"),
                            F.lit(None).cast("double").alias("_hi"),
                            F.lit(None).cast("double").alias("_stat"))
+    state = written(state, "quantile-targets")
     grid = _grid()
-    checkpoint_dir(long.sparkSession)
     done = None
     # every round leaves out at least the bracket's ends, so all targets are settled in the end
     while True:
         open_t = state.where(F.col("_stat").isNull())
-        cand = (vals.join(broadcast_if_small(open_t.select(*keys, "tid", "_lo", "_hi")), keys)
+        cand = (vals.join(open_t.select(*keys, "tid", "_lo", "_hi"), keys)
                 .where((F.col("_lo").isNull() | (F.col("_v") > F.col("_lo")))
                        & (F.col("_hi").isNull() | (F.col("_v") < F.col("_hi")))))
         sizes = cand.groupBy(*keys, "tid").agg(F.count("*").alias("_m"))
-        sized = open_t.join(sizes, keys + ["tid"], "left").fillna(0, ["_m"])
+        sized = written(open_t.join(sizes, keys + ["tid"], "left").fillna(0, ["_m"]), "quantile-brackets")
         small = sized.where(F.col("_m") <= SORT_LIMIT)
         large = sized.where(F.col("_m") > SORT_LIMIT)
         # Brackets small enough to sort: pick the value directly.
@@ -68,8 +64,7 @@ def order_statistics(long: DataFrame, keys: list[str], value: str, targets: Data
         finished = (small.join(picked, keys + ["tid"], "left")
                     .select(*keys, "tid", "k", F.col("_pick").alias("stat")))
         done = finished if done is None else done.unionByName(finished)
-        large = large.cache()
-        if large.limit(1).count() == 0:
+        if large.isEmpty():
             break
         # Large brackets: read the sketch, narrow the bracket, count ties.
         sketch = (cand.join(large.select(*keys, "tid"), keys + ["tid"])
@@ -91,7 +86,7 @@ def order_statistics(long: DataFrame, keys: list[str], value: str, targets: Data
                      F.count_if(F.col("_v") == F.col("_nhi")).alias("_d")))
         t = bounds.join(tally, keys + ["tid"])
         kr, a, b, c, d = (F.col(n) for n in ("_kr", "_a", "_b", "_c", "_d"))
-        state = t.select(
+        state = written(t.select(
             *keys, "tid", "k",
             F.when(kr <= a, kr).when(kr <= c, kr - a - b).otherwise(kr - c - d).alias("_kr"),
             F.when(kr <= a, F.col("_lo")).when(kr <= c, F.col("_nlo"))
@@ -99,11 +94,10 @@ def order_statistics(long: DataFrame, keys: list[str], value: str, targets: Data
             F.when(kr <= a, F.col("_nlo")).when(kr <= c, F.col("_nhi"))
              .otherwise(F.col("_hi")).alias("_hi"),
             F.when((kr > a) & (kr <= a + b), F.col("_nlo"))
-             .when((kr > c) & (kr <= c + d), F.col("_nhi")).alias("_stat"))
+             .when((kr > c) & (kr <= c + d), F.col("_nhi")).alias("_stat")), "quantile-targets")
         resolved = state.where(F.col("_stat").isNotNull()).select(
             *keys, "tid", "k", F.col("_stat").alias("stat"))
         done = done.unionByName(resolved)
-        state = state.checkpoint()
     return done
 
 
@@ -111,24 +105,11 @@ def exact_quantiles(long: DataFrame, keys: list[str], value: str, qs: list[float
     """Linear-interpolation quantiles of ``value`` per group of ``keys``.
 
     Returns ``keys``, ``q`` and ``quantile``; groups without values are
-    absent (callers left-join their group list to get nulls).  The largest
-    group size is checked first: small groups take one ``percentile``
-    aggregate, larger ones the bracketing rounds of :func:`order_statistics`.
+    absent (callers left-join their group list to get nulls).  Groups of any
+    size go through the rounds of :func:`order_statistics`.
     """
-    vals = long.where(F.col(value).isNotNull())
-    largest = vals.groupBy(*keys).agg(F.count("*").alias("_n")).agg(F.max("_n")).first()[0]
-    if largest is None or largest <= DIRECT_LIMIT:
-        agg = vals.groupBy(*keys).agg(
-            F.percentile(F.col(value).cast("double"), [float(q) for q in qs]).alias("_qs"))
-        return agg.select(*keys, F.posexplode("_qs").alias("_i", "quantile")).select(
-            *keys, F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("_i") + 1).alias("q"),
-            "quantile")
-    return bracketed_quantiles(long, keys, value, qs)
-
-
-def bracketed_quantiles(long: DataFrame, keys: list[str], value: str, qs: list[float]) -> DataFrame:
-    """:func:`exact_quantiles` through bracketing rounds, for any group size."""
-    counts = long.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count("*").alias("_n"))
+    long = written(long.select(*keys, value).where(F.col(value).isNotNull()), "quantile-values")
+    counts = long.groupBy(*keys).agg(F.count("*").alias("_n"))
     qarr = F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(q)).alias("q"))
                      for i, q in enumerate(qs)])
     pos = F.col("q") * (F.col("_n") - 1)

@@ -88,7 +88,7 @@ def test_quantiles_by_narrowing_brackets(spark, monkeypatch):
     draw = np.random.default_rng(1)
     values = np.concatenate([draw.normal(size=4000), np.full(2000, 0.25)])
     rows = spark.createDataFrame([("a", float(v)) for v in values], "name string, v double")
-    got = {r.q: r.quantile for r in quantiles.bracketed_quantiles(rows, ["name"], "v", [0.01, 0.5, 0.6, 0.987]).collect()}
+    got = {r.q: r.quantile for r in quantiles.exact_quantiles(rows, ["name"], "v", [0.01, 0.5, 0.6, 0.987]).collect()}
     for q, value in got.items():
         assert value == pytest.approx(np.quantile(values, q), abs=1e-12)
     assert len(got) == 4

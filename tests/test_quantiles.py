@@ -5,8 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from heatlens.operators.quantiles import (approx_rank_quantiles, bracketed_quantiles,
-                                          exact_quantiles)
+from heatlens.operators.quantiles import approx_rank_quantiles, exact_quantiles
 
 QS = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
 
@@ -23,11 +22,10 @@ def _groups():
     return rows
 
 
-@pytest.mark.parametrize("fn", [exact_quantiles, bracketed_quantiles])
-def test_quantiles_match_numpy(spark, fn):
+def test_quantiles_match_numpy(spark):
     rows = _groups()
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {(r["g"], r["q"]): r["quantile"] for r in fn(df, ["g"], "v", QS).collect()}
+    got = {(r["g"], r["q"]): r["quantile"] for r in exact_quantiles(df, ["g"], "v", QS).collect()}
     for g in {r[0] for r in rows}:
         vals = [v for k, v in rows if k == g and v is not None]
         for q in QS:
