@@ -13,7 +13,7 @@ import math
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -138,20 +138,30 @@ class PopulationScaler(Estimator, _HasColumns, DefaultParamsReadable, DefaultPar
         return PopulationScalerModel(inputCols=cols, values=means, scales=sds)
 
 
-def forest_pipeline(features: list[str], label: str, trees: int = FOREST_TREES,
-                    depth: int = FOREST_DEPTH, bins: int = FOREST_BINS,
-                    seed: int = FOREST_SEED) -> Pipeline:
-    """Imputer → scaler → assembler → random forest (bootstrap, all features per split).
-
-    With fewer than about twenty training rows a bootstrap sample can be
-    empty.  MLlib's tree then predicts 0, which pulls the forest's mean down.
-    """
-    forest = RandomForestRegressor(
-        featuresCol="features", labelCol=label, predictionCol="prediction",
+def heat_forest(label: str, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH,
+                bins: int = FOREST_BINS, seed: int = FOREST_SEED) -> RandomForestRegressor:
+    """A forest with bootstrap samples and every feature considered at each split."""
+    return RandomForestRegressor(
+        featuresCol="features", labelCol=label, predictionCol="offset",
         numTrees=trees, maxDepth=depth, maxBins=bins, seed=seed,
         featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0)
-    return Pipeline(stages=[MedianImputer(inputCols=features), PopulationScaler(inputCols=features),
-                            VectorAssembler(inputCols=features, outputCol="features"), forest])
+
+
+def fit_forest(rows: DataFrame, features: list[str], label: str, trees: int = FOREST_TREES,
+               seed: int = FOREST_SEED) -> PipelineModel:
+    """Fit imputer → scaler → assembler → random forest; the model adds ``prediction``.
+
+    The forest learns the label's distance from its mean.  With very few rows
+    a bootstrap sample can be empty, and MLlib's tree then predicts 0, which
+    is the mean here instead of a value far outside the labels.
+    """
+    inputs = Pipeline(stages=[MedianImputer(inputCols=features), PopulationScaler(inputCols=features),
+                              VectorAssembler(inputCols=features, outputCol="features")]).fit(rows)
+    mean = float(rows.agg(F.avg(label)).first()[0])
+    centred = inputs.transform(rows).withColumn(label, F.col(label) - F.lit(mean))
+    forest = heat_forest(label, trees, seed=seed).fit(centred)
+    shifted = SQLTransformer(statement=f"SELECT *, offset + {mean!r}D AS prediction FROM __THIS__")
+    return PipelineModel([*inputs.stages, forest, shifted])
 
 
 def r2_by_group(pred: DataFrame, label: str, group: str, prediction: str = "prediction") -> DataFrame:

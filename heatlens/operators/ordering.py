@@ -42,3 +42,24 @@ def renumber(df: DataFrame, order: list[str], name: str = "row_no",
     out = placed.join(F.broadcast(offsets), "_pid")
     return out.withColumn(name, (F.col("_off") + F.col("_pos")).cast("bigint")).drop(
         "_pid", "_mid", "_pos", "_off")
+
+
+def running_totals(df: DataFrame, group: str, order: str, columns: list[str],
+                   partitions: int | None = None) -> DataFrame:
+    """Replace ``columns`` by their running totals along ``order`` within each ``group``.
+
+    ``group`` and ``order`` together must be unique.  A group may span many
+    partitions: each adds up its own range of ``order``, on top of the totals
+    of the ranges before it.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, group, order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition and group it holds.
+    starts = ranged.groupBy(group, "_pid").agg(*[F.sum(c).alias(c) for c in columns]).select(
+        group, "_pid", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_start_{c}") for c in columns])
+    along = Window.partitionBy(group, "_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {c: F.sum(c).over(along) + F.col(f"_start_{c}") for c in columns}
+    return ranged.join(starts, [group, "_pid"]).withColumns(totals).select(df.columns)

@@ -150,6 +150,16 @@ def _chosen(spark: SparkSession, data_dir: str, search: str = "sentinel"):
     return catalog.chosen_scene(_scenes(spark, data_dir), search)
 
 
+def chosen_pixels(spark: SparkSession, data_dir: str, search: str = "sentinel") -> DataFrame:
+    """Every pixel of the chosen scene of a search, with its centre ``x, y``; none if no scene matches."""
+    scene = _chosen(spark, data_dir, search)
+    pixels = _pixels_of(spark, data_dir, f"{search}_pixels", [scene.scene_id] if scene else [])
+    if scene is None or scene.grid is None:
+        return pixels.withColumns({"x": F.lit(None).cast("double"), "y": F.lit(None).cast("double")})
+    return pixels.withColumns({"x": sampling.pixel_centre_x(F.col("px_col"), scene.grid),
+                               "y": sampling.pixel_centre_y(F.col("px_row"), scene.grid)})
+
+
 def raster_overview(spark: SparkSession, data_dir: str, block: int = OVERVIEW_BLOCK) -> DataFrame:
     """Block means of the four model bands over the chosen Sentinel-2 scene."""
     scene = _chosen(spark, data_dir)

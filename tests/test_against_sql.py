@@ -13,7 +13,7 @@ import math
 import duckdb
 import pytest
 
-from heatlens.plans import scenes, targets, training, weather
+from heatlens.plans import scenes, surfaces, targets, training, weather
 
 TABLES = ["heat_readings", "score_sites", "footprints", "scenes", "sentinel_pixels",
           "landsat_pixels", "weather_stations", "weather_obs"]
@@ -31,6 +31,8 @@ CASES = [
     ("readings_time_profile", targets.readings_time_profile, targets.READINGS_TIME_PROFILE_SQL),
     ("prepare_weather", weather.prepare_weather, weather.PREPARE_WEATHER_SQL),
     ("weather_hourly_summary", weather.weather_hourly_summary, weather.WEATHER_HOURLY_SUMMARY_SQL),
+    ("uhi_by_land_cover_class", surfaces.uhi_by_land_cover_class, surfaces.UHI_BY_LAND_COVER_CLASS_SQL),
+    ("heat_trap_cells", surfaces.heat_trap_cells, surfaces.HEAT_TRAP_CELLS_SQL),
 ]
 
 

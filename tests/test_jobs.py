@@ -102,7 +102,7 @@ def test_the_forest_does_not_depend_on_partitioning(spark):
     def predictions(given):
         fixed = ml.training_partitions(given, "reading_id")
         assert fixed.rdd.getNumPartitions() > 1
-        fitted = ml.forest_pipeline(FEATURES, "uhi_index", trees=5).fit(fixed)
+        fitted = ml.fit_forest(fixed, FEATURES, "uhi_index", trees=5)
         return [r.prediction for r in fitted.transform(table).orderBy("reading_id").collect()]
 
     assert predictions(table.coalesce(1)) == pytest.approx(predictions(table.repartition(7)), abs=1e-9)
