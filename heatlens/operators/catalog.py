@@ -205,21 +205,3 @@ def gridded_scenes(scenes: DataFrame, search: str) -> DataFrame:
     """``scene_id, acquired_at, grid`` of the matching scenes that have a grid."""
     found = search_scenes(scenes).where((F.col("search") == search) & F.col("grid").isNotNull())
     return found.select("scene_id", "acquired_at", "grid")
-
-
-def scenes_with_grids(scenes: DataFrame, search: str | None = "sentinel",
-                      collection: str | None = None) -> list[tuple[int, int, Grid, float]]:
-    """Scene ids, epoch-microsecond times, grids and cloud cover of scenes with a grid.
-
-    The catalog is a small table (one row per scene); only these few fields
-    reach the driver.
-    """
-    if search is not None:
-        df = search_scenes(scenes).where(F.col("search") == search)
-    else:
-        df = scenes.where(F.col("collection") == collection)
-    rows = (df.where(F.col("grid").isNotNull())
-            .select("scene_id", F.unix_micros("acquired_at").alias("t_us"), "grid", "cloud_cover")
-            .orderBy("scene_id").collect())
-    return [(int(r["scene_id"]), int(r["t_us"]), _to_grid(r["grid"]), r["cloud_cover"])
-            for r in rows]

@@ -147,6 +147,12 @@ def heat_forest(label: str, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH
         featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0)
 
 
+def around_mean(rows: DataFrame, label: str) -> tuple[DataFrame, float]:
+    """Rows with the label's distance from its mean in place of the label, and that mean."""
+    mean = float(rows.agg(F.avg(label)).first()[0])
+    return rows.withColumn(label, F.col(label) - F.lit(mean)), mean
+
+
 def fit_forest(rows: DataFrame, features: list[str], label: str, trees: int = FOREST_TREES,
                seed: int = FOREST_SEED) -> PipelineModel:
     """Fit imputer → scaler → assembler → random forest; the model adds ``prediction``.
@@ -157,8 +163,7 @@ def fit_forest(rows: DataFrame, features: list[str], label: str, trees: int = FO
     """
     inputs = Pipeline(stages=[MedianImputer(inputCols=features), PopulationScaler(inputCols=features),
                               VectorAssembler(inputCols=features, outputCol="features")]).fit(rows)
-    mean = float(rows.agg(F.avg(label)).first()[0])
-    centred = inputs.transform(rows).withColumn(label, F.col(label) - F.lit(mean))
+    centred, mean = around_mean(inputs.transform(rows), label)
     forest = heat_forest(label, trees, seed=seed).fit(centred)
     shifted = SQLTransformer(statement=f"SELECT *, offset + {mean!r}D AS prediction FROM __THIS__")
     return PipelineModel([*inputs.stages, forest, shifted])

@@ -38,6 +38,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     train = ml.training_partitions(split.where(F.col("split") == "train"), "reading_id")
     for stage in fitted.stages[:at]:
         train = stage.transform(train)
+    train, _ = ml.around_mean(train, LABEL)
     with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
         refits = list(pool.map(lambda seed: ml.heat_forest(LABEL, seed=seed).fit(train), REFIT_SEEDS))
     rows = [(feature, float(fitted.stages[at].featureImportances[i]), [float(r.featureImportances[i]) for r in refits])

@@ -17,11 +17,11 @@ from heatlens.functions.projection import FEET_PER_METRE, METRES_PER_US_FOOT, wi
 from heatlens.functions.spectral import all_zero, ndvi, ndwi, surface_temperature_c
 from heatlens.operators import catalog, sampling
 from heatlens.operators.catalog import Grid
-from heatlens.operators.joins import broadcast_if_small
 from heatlens.operators.proximity import nearest_k, pairs_within
 from heatlens.plans import buildings
-from heatlens.plans.readings import located_readings, projected_sites
+from heatlens.plans.readings import LOCATED_READINGS_SQL, located_readings, projected_sites
 from heatlens.session import checkpoint_dir
+from heatlens.sources.stored import written
 from heatlens.sources.tables import SENTINEL_BANDS, read_table
 
 FOCAL_RADII_M = [50, 100, 150]
@@ -30,6 +30,8 @@ KERNEL_SIGMA_M = 100.0
 KERNEL_CUTOFF_M = 300.0
 WATER_MAX_M = 1000.0
 KNN_K = 10
+# Side of the map tiles on which points meet scenes.
+MAP_TILE_FT = 20_000
 
 
 def _scenes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,31 +83,41 @@ def sample_lst_at_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return lst_at(spark, data_dir, located_readings(spark, data_dir)).select("reading_id", "lst")
 
 
+def _map_tile(x: F.Column, y: F.Column) -> tuple[F.Column, F.Column]:
+    return F.floor(x / MAP_TILE_FT).cast("long"), F.floor(y / MAP_TILE_FT).cast("long")
+
+
+def points_in_scenes(points: DataFrame, scenes: DataFrame) -> DataFrame:
+    """Every point with each scene whose grid contains it, and its pixel there.
+
+    ``points`` has ``x_ft, y_ft`` and ``scenes`` has ``grid``; other columns are
+    kept.  Both are joined on the coarse map tiles that a grid covers, so a
+    point meets only scenes near it, however long the catalog.
+    """
+    g = F.col("grid")
+    west, north = _map_tile(g["x0"], g["y0"])
+    east, south = _map_tile(g["x0"] + g["width"] * g["dx"], g["y0"] - g["height"] * g["dy"])
+    covered = scenes.withColumn("tile_x", F.explode(F.sequence(west, east))).withColumn(
+        "tile_y", F.explode(F.sequence(south, north)))
+    tile_x, tile_y = _map_tile(F.col("x_ft"), F.col("y_ft"))
+    met = points.withColumns({"tile_x": tile_x, "tile_y": tile_y}).join(
+        written(covered, "scene-tiles"), ["tile_x", "tile_y"])
+    return (met.where(sampling.inside_grid(F.col("x_ft"), F.col("y_ft"), g))
+            .withColumns({"px_row": sampling.pixel_row(F.col("y_ft"), g, clamp=False),
+                          "px_col": sampling.pixel_col(F.col("x_ft"), g, clamp=False)})
+            .drop("tile_x", "tile_y", "grid"))
+
+
 def ndvi_time_series_at_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """NDVI at each reading in every Sentinel-2 L2A scene whose grid contains it."""
-    sc = _scenes(spark, data_dir)
-    scenes = catalog.scenes_with_grids(sc, None, "sentinel-2-l2a")
-    pix_ids = {int(r[0]) for r in read_table(spark, data_dir, "sentinel_pixels")
-               .select("scene_id").distinct().collect()}
-    scenes = [s for s in scenes if s[0] in pix_ids]
-    schema = "reading_id bigint, scene_id bigint, acquired_at timestamp, cloud_cover double, ndvi double"
-    if not scenes:
-        return spark.createDataFrame([], schema)
-    r = located_readings(spark, data_dir).select("reading_id", "x_ft", "y_ft")
-    probes = r.withColumn("s", F.explode(_scene_array(scenes))).select(
-        "reading_id", F.col("s.sid").alias("scene_id"),
-        sampling.pixel_row(F.col("y_ft"), F.col("s.g"), clamp=False).alias("px_row"),
-        sampling.pixel_col(F.col("x_ft"), F.col("s.g"), clamp=False).alias("px_col"),
-        F.col("s.g.width").alias("w"), F.col("s.g.height").alias("h"))
-    probes = probes.where((F.col("px_row") >= 0) & (F.col("px_row") < F.col("h"))
-                          & (F.col("px_col") >= 0) & (F.col("px_col") < F.col("w")))
-    pix = read_table(spark, data_dir, "sentinel_pixels").where(
-        F.col("scene_id").isin([s[0] for s in scenes])).select(
+    pixels = read_table(spark, data_dir, "sentinel_pixels").select(
         "scene_id", "px_row", "px_col", ndvi("b08", "b04").alias("ndvi"))
-    meta = sc.select("scene_id", "acquired_at", "cloud_cover")
-    return (probes.join(pix, ["scene_id", "px_row", "px_col"], "left")
-            .join(broadcast_if_small(meta), "scene_id")
-            .select("reading_id", "scene_id", "acquired_at", "cloud_cover", "ndvi"))
+    scenes = _scenes(spark, data_dir).where((F.col("collection") == "sentinel-2-l2a") & F.col("grid").isNotNull()).join(
+        pixels.select("scene_id").distinct(), "scene_id", "left_semi")
+    probes = points_in_scenes(located_readings(spark, data_dir).select("reading_id", "x_ft", "y_ft"),
+                              scenes.select("scene_id", "acquired_at", "cloud_cover", "grid"))
+    return probes.join(pixels, ["scene_id", "px_row", "px_col"], "left").select(
+        "reading_id", "scene_id", "acquired_at", "cloud_cover", "ndvi")
 
 
 def _corr_per_scene(spark: SparkSession, data_dir: str, search: str, table: str,
@@ -129,9 +141,9 @@ def _corr_per_scene(spark: SparkSession, data_dir: str, search: str, table: str,
         pix = read_table(spark, data_dir, table).where(
             F.col("scene_id").isin([g[0] for g in gridded])).select(
             "scene_id", "px_row", "px_col", value_of().alias("v"))
-        # Readings × scenes is small next to the pixel table: when a count
-        # confirms it, pixels are matched map-side and never shuffled.
-        pairs = pix.join(broadcast_if_small(probes), ["scene_id", "px_row", "px_col"]).where(
+        # Readings × scenes is small next to the pixel table.  Written first, its
+        # true size tells Spark whether pixels can be matched without a shuffle.
+        pairs = pix.join(written(probes, "scene-probes"), ["scene_id", "px_row", "px_col"]).where(
             F.col("v").isNotNull())
         stats = pairs.groupBy("scene_id").agg(
             F.count("*").alias("n_pairs"), F.corr("v", "uhi_index").alias("_c"),
@@ -308,3 +320,19 @@ def knn_uhi_at_sites(spark: SparkSession, data_dir: str, k: int = KNN_K) -> Data
         (F.min("dist") * F.lit(METRES_PER_US_FOOT)).alias("nearest_m"),
         (F.max("dist") * F.lit(METRES_PER_US_FOOT)).alias("farthest_m"))
     return sites.select("site_id").join(agg, "site_id", "left")
+
+
+# DuckDB statement of the vegetation index at readings in every scene that covers them.
+NDVI_TIME_SERIES_AT_POINTS_SQL = f"""WITH {LOCATED_READINGS_SQL}, probes AS (
+  SELECT r.reading_id, s.scene_id, s.acquired_at, s.cloud_cover, s.grid,
+         floor((r.x_ft - s.grid.x0) / s.grid.dx) AS px_col, ceil((s.grid.y0 - r.y_ft) / s.grid.dy) - 1 AS px_row
+  FROM located_readings r CROSS JOIN scenes s
+  WHERE s.collection = 'sentinel-2-l2a' AND s.grid IS NOT NULL
+    AND s.scene_id IN (SELECT scene_id FROM sentinel_pixels)
+)
+SELECT q.reading_id, q.scene_id, q.acquired_at, q.cloud_cover,
+       (p.b08 - p.b04)::DOUBLE / nullif((p.b08 + p.b04)::DOUBLE, 0) AS ndvi
+FROM probes q LEFT JOIN sentinel_pixels p
+  ON p.scene_id = q.scene_id AND p.px_row = q.px_row AND p.px_col = q.px_col
+WHERE q.px_col BETWEEN 0 AND q.grid.width - 1 AND q.px_row BETWEEN 0 AND q.grid.height - 1
+"""

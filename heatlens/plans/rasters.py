@@ -2,8 +2,8 @@
 
 Scenes are chosen on the catalog first; pixel scans are then filtered to
 those scene ids with literals, so Parquet row groups (or scene partitions)
-of other scenes are skipped.  Grids of the chosen scenes are a few rows and
-are joined by broadcast once a count confirms they are small.
+of other scenes are skipped.  Grids of the chosen scenes are written first, so
+Spark knows their true size when it chooses how to join them.
 """
 
 from __future__ import annotations
@@ -19,10 +19,10 @@ from heatlens.functions.spectral import (all_zero, ndbi, ndvi, ndwi, scale_refle
                                          surface_temperature_c)
 from heatlens.operators import catalog, sampling
 from heatlens.operators.catalog import Grid
-from heatlens.operators.joins import broadcast_if_small
 from heatlens.operators.quantiles import approx_rank_quantiles
 from heatlens.operators.regrid import on_grid
 from heatlens.sources.sinks import write_point_layer
+from heatlens.sources.stored import written
 from heatlens.sources.tables import SENTINEL_BANDS, read_table
 
 # Regridding target: EPSG:2263 grid with 30 m cells over the study area.
@@ -60,16 +60,16 @@ def _pixels_of(spark: SparkSession, data_dir: str, table: str, ids: list[int]) -
 
 
 def with_centres(pixels: DataFrame, grids: DataFrame) -> DataFrame:
-    """Pixel centres in the grid's CRS, from a small table of scene grids."""
+    """Pixel centres in the grid's CRS, from a written table of scene grids."""
     g = F.col("grid")
-    return (pixels.join(broadcast_if_small(grids), "scene_id")
+    return (pixels.join(grids, "scene_id")
             .withColumn("x", sampling.pixel_centre_x(F.col("px_col"), g))
             .withColumn("y", sampling.pixel_centre_y(F.col("px_row"), g)))
 
 
 def ndvi_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """NDVI at every pixel of the nearest Sentinel-2 scenes, with pixel centres."""
-    grids = nearest_scene_grids(spark, data_dir, "sentinel").cache()
+    grids = written(nearest_scene_grids(spark, data_dir, "sentinel"), "scene-grids")
     pix = _pixels_of(spark, data_dir, "sentinel_pixels", _ids(grids)).select(
         "scene_id", "px_row", "px_col", "b04", "b08")
     return with_centres(pix, grids).select(
@@ -86,7 +86,7 @@ def prepare_ndvi(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def lst_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land surface temperature (°C) at every pixel of the nearest Landsat-8 scenes."""
-    grids = nearest_scene_grids(spark, data_dir, "landsat").cache()
+    grids = written(nearest_scene_grids(spark, data_dir, "landsat"), "scene-grids")
     pix = _pixels_of(spark, data_dir, "landsat_pixels", _ids(grids)).select(
         "scene_id", "px_row", "px_col", "lwir11")
     return with_centres(pix, grids).select(
@@ -118,7 +118,7 @@ def ndvi_layers_all_scenes(spark: SparkSession, data_dir: str, out_dir: str | No
     ids = _ids(found)
     pix = _pixels_of(spark, data_dir, "sentinel_pixels", ids).select(
         "scene_id", "px_row", "px_col", "b04", "b08")
-    layer = pix.join(broadcast_if_small(found), "scene_id").select(
+    layer = pix.join(written(found, "scene-times"), "scene_id").select(
         "scene_id", "px_row", "px_col", "acquired_at", ndvi("b08", "b04").alias("ndvi"))
     (layer.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("scene_id").parquet(out_dir))
@@ -297,7 +297,7 @@ def layer_crs(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in ["sentinel_pixels", "landsat_pixels"]:
         per_scene = read_table(spark, data_dir, name).groupBy("scene_id").agg(
             F.count("*").alias("n"))
-        parts.append(per_scene.join(broadcast_if_small(scenes), "scene_id", "left")
+        parts.append(per_scene.join(scenes, "scene_id", "left")
                      .groupBy("epsg").agg(F.sum("n").alias("n_rows"))
                      .select(F.lit(name).alias("layer"), "epsg", F.col("n_rows").cast("bigint")))
     parts.append(scenes.groupBy("epsg").agg(F.count("*").alias("n_rows")).select(
@@ -315,7 +315,7 @@ def clip_raster(spark: SparkSession, data_dir: str, box=catalog.STUDY_BOX) -> Da
     Pixels keep their place in their scene's grid, fill included.
     """
     found = catalog.search_scenes(_scenes(spark, data_dir)).where(F.col("search") == "sentinel").select("scene_id", "grid")
-    centred = with_centres(read_table(spark, data_dir, "sentinel_pixels"), found.where(F.col("grid").isNotNull()))
+    centred = with_centres(read_table(spark, data_dir, "sentinel_pixels"), written(found.where(F.col("grid").isNotNull()), "scene-grids"))
     longitude, latitude = lon_lat_of_2263(F.col("x"), F.col("y"))
     west, south, east, north = box
     return (centred.withColumns({"longitude": longitude, "latitude": latitude})

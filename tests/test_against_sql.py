@@ -13,7 +13,7 @@ import math
 import duckdb
 import pytest
 
-from heatlens.plans import scenes, surfaces, targets, training, weather
+from heatlens.plans import points, scenes, surfaces, targets, training, weather
 
 TABLES = ["heat_readings", "score_sites", "footprints", "scenes", "sentinel_pixels",
           "landsat_pixels", "weather_stations", "weather_obs"]
@@ -33,6 +33,7 @@ CASES = [
     ("weather_hourly_summary", weather.weather_hourly_summary, weather.WEATHER_HOURLY_SUMMARY_SQL),
     ("uhi_by_land_cover_class", surfaces.uhi_by_land_cover_class, surfaces.UHI_BY_LAND_COVER_CLASS_SQL),
     ("heat_trap_cells", surfaces.heat_trap_cells, surfaces.HEAT_TRAP_CELLS_SQL),
+    ("ndvi_time_series_at_points", points.ndvi_time_series_at_points, points.NDVI_TIME_SERIES_AT_POINTS_SQL),
 ]
 
 

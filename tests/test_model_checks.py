@@ -34,12 +34,17 @@ def test_the_heat_map_covers_the_scene(spark, tiny):
     assert both.groupby(FEATURES)["uhi_index"].nunique().max() == 1
 
 
-def test_importances_are_shares(spark, data_root):
-    found = model_checks.forest_feature_importance(spark, str(data_root / "sf0.01")).toPandas()
+def test_importances_are_shares(spark, data_root, monkeypatch):
+    """A refit with the seed of the saved forest is that forest."""
+    folder = str(data_root / "sf0.01")
+    found = model_checks.forest_feature_importance(spark, folder).toPandas()
     assert sorted(found["feature"]) == FEATURES
     for column in ("importance", "refit_mean"):
         assert found[column].sum() == pytest.approx(1) and (found[column] >= 0).all()
     assert found["refit_std"].between(0, 0.1, inclusive="neither").all()
+    monkeypatch.setattr(model_checks, "REFIT_SEEDS", [ml.FOREST_SEED])
+    for row in model_checks.forest_feature_importance(spark, folder).collect():
+        assert row.refit_mean == pytest.approx(row.importance)
 
 
 def test_the_same_cells_are_held_out_for_every_source(spark, tiny, tmp_path):
