@@ -8,7 +8,8 @@ into a probability for every training text.  A linear classifier then learns
 these probabilities from the text alone and scores the whole corpus.
 
 Word beginnings make the classifier hold for inflected and compound forms it
-has not seen.
+has not seen.  They have any length up to the whole word, because languages
+differ in where a word begins to tell.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -29,9 +31,12 @@ from heatlens.llm.storage import table
 from heatlens.sources.stored import written
 
 WORD = re.compile(r"[^\W\d_]+")
-STEM_LENGTHS = range(4, 8)
-HEAD = min(STEM_LENGTHS)
+#: Letters of the shortest beginnings; shorter words count whole.
+HEAD = 4
 STEMS = 400
+#: Beginnings that a task counts before it passes them on.
+COUNTED_AT_ONCE = 500_000
+PRIME = (1 << 61) - 1
 THRESHOLD = 0.7
 
 #: Common insults by language.
@@ -72,64 +77,89 @@ class _Reader:
     def __init__(self, stems: list[str]) -> None:
         self.place = {s: i for i, s in enumerate(stems)}
         self.heads = {s[:HEAD] for s in stems}
+        self.lengths = sorted({max(HEAD, len(s)) for s in stems})
 
     def __call__(self, text: str | None) -> list[int]:
         words = _words(text)
         likely = [w for w in words if w[:HEAD] in self.heads]
-        stems = {self.place.get(w[:n]) for w in likely for n in STEM_LENGTHS} - {None}
+        stems = {self.place.get(w[:n]) for w in likely for n in self.lengths} - {None}
         return [*stems, *(len(self.place) + i for i, vote in enumerate(_voters(text, words)) if vote)]
 
 
-def _stem_counts(texts: DataFrame, known: list[str] | None = None) -> DataFrame:
-    """Number of texts that use each word beginning, or each of the known ones."""
-    wanted = known and frozenset(known)
+def _beginnings(word: str) -> list[int]:
+    """Hashes of a word's beginnings, shortest first; each follows from the one before, however long the word."""
+    hashes = list(accumulate(map(ord, word), lambda h, c: (h * 1_000_003 + c) % PRIME, initial=1))
+    return hashes[min(HEAD, len(word)):]
+
+
+def _telling(sample: DataFrame, toxic: int, clean: int) -> DataFrame:
+    """Hash and length of the beginnings at least ten times as common in toxic texts."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total: Counter[str] = Counter()
+        totals: tuple[Counter, Counter] = Counter(), Counter()
+
+        def counted() -> pd.DataFrame:
+            rows = [(*stem, n, kind) for kind, total in enumerate(totals) for stem, n in total.items()]
+            return pd.DataFrame(rows, columns=["stem", "length", "n", "toxic"]).astype("int64")
+
         for batch in batches:
-            for text in batch["text"]:
-                found = {w[:n] for w in _words(text) for n in STEM_LENGTHS}
-                total.update(found & wanted if wanted is not None else found)
-        yield pd.DataFrame({"stem": list(total), "n": list(total.values())}).astype({"stem": str, "n": int})
+            for text, kind in zip(batch["text"], batch["toxic"], strict=True):
+                totals[kind].update({(h, n) for w in _words(text) for n, h in enumerate(_beginnings(w), min(HEAD, len(w)))})
+                if len(totals[0]) + len(totals[1]) > COUNTED_AT_ONCE:
+                    yield counted()
+                    totals[0].clear()
+                    totals[1].clear()
+        yield counted()
 
-    return texts.select("text").mapInPandas(count, "stem string, n long").groupBy("stem").agg(F.sum("n").alias("n"))
+    of = lambda kind: F.sum(F.when(F.col("toxic") == kind, F.col("n")).otherwise(0))
+    counts = sample.mapInPandas(count, "stem long, length long, n long, toxic long").groupBy("stem", "length").agg(
+        of(1).alias("used"), of(0).alias("elsewhere"))
+    ratio = (F.col("used") / toxic) / ((F.col("elsewhere") + 0.5) / (clean + 1))
+    return counts.where((F.col("used") >= max(3, toxic // 200)) & (ratio >= 10)).select("stem", "length")
 
 
 def telling_stems(sample: DataFrame, toxic: int, clean: int, most: int = STEMS) -> list[str]:
     """Word beginnings at least ten times as common in toxic texts.
 
     Each one chosen explains the most toxic texts that those before it leave
-    unexplained.  So the words that copies of one toxic text share by accident
-    are passed over once its insults are known.
+    unexplained, the shortest of equals.  So the words that copies of one toxic
+    text share by accident are passed over once its insults are known.
     """
-    least = max(3, toxic // 200)
-    common = dict(_stem_counts(sample.where("toxic = 1")).where(F.col("n") >= least)
-                  .orderBy(F.desc("n"), "stem").limit(20 * most).collect())
-    elsewhere = dict(_stem_counts(sample.where("toxic = 0"), list(common)).collect()) if common else {}
-    ratio = {s: (n / toxic) / ((elsewhere.get(s, 0) + 0.5) / (clean + 1)) for s, n in common.items()}
-    telling = sorted((s for s in common if ratio[s] >= 10), key=lambda s: (len(s), s))
-    if not telling:
+    telling = _telling(sample, toxic, clean).toPandas().sort_values(["length", "stem"])["stem"].to_numpy()
+    if not len(telling):
         return []
+    insulting = sample.where("toxic = 1").select("text")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        place = {s: i for i, s in enumerate(telling)}
+        place = {s: i for i, s in enumerate(telling.tolist())}
         for batch in batches:
-            found = [{place.get(w[:n]) for w in _words(t) for n in STEM_LENGTHS} - {None} for t in batch["text"]]
+            found = [{place.get(h) for w in _words(t) for h in _beginnings(w)} - {None} for t in batch["text"]]
             yield pd.DataFrame({"present": [sorted(f) for f in found]})
 
-    texts = sample.where("toxic = 1").select("text").mapInPandas(read, "present array<int>").toPandas()["present"]
-    uses = np.zeros((len(texts), len(telling)), bool)
-    for row, present in enumerate(texts):
-        uses[row, present] = True
-    chosen: list[str] = []
-    while len(chosen) < most and len(uses):
-        explained = uses.sum(0)
+    texts = insulting.mapInPandas(read, "present array<int>").toPandas()["present"]
+    users = np.repeat(np.arange(len(texts)), texts.str.len().to_numpy(int))
+    used = np.concatenate([np.zeros(0, int), *texts]).astype(int)
+    chosen: list[int] = []
+    while len(chosen) < most and len(used):
+        explained = np.bincount(used)
         best = int(explained.argmax())
         if explained[best] < 3:
             break
-        chosen.append(telling[best])
-        uses = uses[~uses[:, best]]
-    return chosen
+        chosen.append(int(telling[best]))
+        left = ~np.isin(users, users[used == best])
+        users, used = users[left], used[left]
+
+    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        wanted, found = frozenset(chosen), {}
+        for batch in batches:
+            for word in set().union(*map(_words, batch["text"])):
+                for n, h in enumerate(_beginnings(word), min(HEAD, len(word))):
+                    if h in wanted and h not in found:
+                        found[h] = word[:n]
+        yield pd.DataFrame({"stem": list(found), "letters": list(found.values())}).astype({"stem": "int64", "letters": str})
+
+    letters = dict(insulting.mapInPandas(spell, "stem long, letters string").distinct().collect())
+    return [letters[s] for s in chosen]
 
 
 def fit_toxicity(texts: DataFrame, labels: DataFrame, key: str = "doc_id", rows_per_class: int = 5000, seed: int = 3) -> ToxicityModel:
