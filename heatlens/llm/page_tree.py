@@ -13,7 +13,8 @@ TOKEN = re.compile(
     r"|<(script|style|noscript|template|svg|iframe|object|textarea|select|title)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:\"[^\"]*+\"|'[^']*+'|[^'\">])*+)>"
     r"|<[!?/a-z][^>]*+>", re.I | re.S)
-ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop|hidden|style)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+# a whole attribute, so that nothing inside a value is taken for a name
+ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
