@@ -34,16 +34,37 @@ NOISE_NAMES = frozenset("""ad ads advert adverts advertisement advertising banne
     newsletter notice notification pager pagination popup promo promotion recommended related replies respond share
     sharing sidebar signup social sponsor sponsored subscribe subscription teaser toolbar topbar widget""".split())
 HEADERS = frozenset(["header"])
+#: Marks of the element that holds the article, from the widest to the narrowest.
+ARTICLE_MARKS = ("main", "article", "articlebody")
 
 
 class Element:
-    """An open or closed element; ``key`` is the same at the same place of pages with one template."""
+    """An open or closed element; ``key`` is the same at the same place of pages with one template.
 
-    __slots__ = ("tag", "parent", "key", "noise", "article", "children")
+    ``plain_noise`` tells whether a tag, role or style makes it noise,
+    ``names`` are its class names and ids that do, and ``mark`` is its article mark, if any.
+    """
+
+    __slots__ = ("tag", "parent", "key", "plain_noise", "names", "noise", "mark", "article", "children")
 
-    def __init__(self, tag: str, parent: Element | None, key: int, noise: bool, article: bool) -> None:
-        self.tag, self.parent, self.key, self.noise, self.article = tag, parent, key, noise, article
+    def __init__(self, tag: str, parent: Element | None, key: int, plain_noise: bool = False,
+                 names: frozenset[str] = frozenset(), mark: str = "") -> None:
+        self.tag, self.parent, self.key, self.names, self.mark = tag, parent, key, names, mark
+        self.plain_noise = plain_noise or parent is not None and parent.plain_noise
+        self.article = bool(mark) or parent is not None and parent.article
         self.children: list[str] = []
+        self.judge()
+
+    def judge(self) -> None:
+        """Set ``noise`` from the element's own signs and its parent's."""
+        self.noise = self.plain_noise or bool(self.names) or self.parent is not None and self.parent.noise
+
+    def left_out(self) -> bool:
+        """Whether the element is noise inside a sentence."""
+        at = self
+        while at.tag in INLINE and (at.mark or not at.names):
+            at = at.parent
+        return self.tag in INLINE and (self.plain_noise or at.tag in INLINE)
 
     def chain(self) -> list[Element]:
         """The element and those around it, innermost first."""
@@ -68,14 +89,51 @@ def _open(tag: str, attributes: str, parent: Element) -> Element:
     """The element that a tag begins, judged by its name and attributes."""
     values = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attributes)} if attributes else {}
     names = {p.lower() for p in NAME_PART.findall(values.get("class", "") + " " + values.get("id", ""))}
-    article = parent.article or tag in ("article", "main") or "articlebody" in values.get("itemprop", "").lower() \
-        or values.get("role") in ("main", "article")
-    noise = parent.noise or tag in NOISE_TAGS or values.get("role") in NOISE_ROLES or "hidden" in values \
+    role, itemprop = values.get("role"), values.get("itemprop", "").lower()
+    mark = "main" if "main" in (tag, role) else "article" if "article" in (tag, role) else \
+        "articlebody" if "articlebody" in itemprop else ""
+    noise = tag in NOISE_TAGS or role in NOISE_ROLES or "hidden" in values \
         or "display:none" in values.get("style", "").replace(" ", "").lower()
-    if tag not in ("html", "body"):
+    if tag in ("html", "body"):
+        names = set()
+    elif mark or parent.article:
+        names &= NOISE_NAMES
+    else:
         # a header with the title inside the article belongs to it, one around or before it doesn't
-        noise = noise or bool(names & NOISE_NAMES) or not article and (tag == "header" or bool(names & HEADERS))
-    return Element(tag, parent, signed_hash(f"{parent.key} {tag} {values.get('class', '')}"), noise, article)
+        noise = noise or tag == "header"
+        names &= NOISE_NAMES | HEADERS
+    return Element(tag, parent, signed_hash(f"{parent.key} {tag} {values.get('class', '')}"), noise, frozenset(names), mark)
+
+
+def _clear_article(elements: list[Element], blocks: list[tuple[str, Element]]) -> None:
+    """Let no name make noise of the page's article or of what encloses it.
+
+    Comments and teasers may be marked as articles too.  The page's own is the
+    first with at least half as much text as the longest.  Articles beside it
+    may bear the names it bears, as in a list of posts.
+    """
+    marked = [e for e in elements if e.mark and not e.plain_noise]
+    if not any(e.noise for e in marked):
+        return
+    sizes = dict.fromkeys(marked, 0)
+    for text, element in blocks:
+        if not element.plain_noise:
+            for around in element.chain():
+                if around in sizes:
+                    sizes[around] += len(text)
+    within = elements[0].parent
+    for mark in ARTICLE_MARKS:
+        inside = [e for e in marked if e.mark == mark and within in e.chain()]
+        if inside:
+            longest = max(sizes[e] for e in inside)
+            within = next(e for e in inside if 2 * sizes[e] >= longest)
+            for other in inside:
+                if other.parent is within.parent and other is not within:
+                    other.names -= within.names
+            for around in within.chain():
+                around.names = frozenset()
+    for element in elements:
+        element.judge()
 
 
 def read_page(html: str) -> list[tuple[str, Element]]:
@@ -85,8 +143,8 @@ def read_page(html: str) -> list[tuple[str, Element]]:
     end tags are tolerated: a paragraph ends where the next block begins.
     Inline elements are looked at only if they have attributes.
     """
-    root = Element("", None, 0, False, False)
-    here, blocks, pieces, end = root, [], [], 0
+    root = Element("", None, 0)
+    here, elements, blocks, pieces, end = root, [], [], [], 0
 
     def flush() -> None:
         if pieces:
@@ -97,7 +155,7 @@ def read_page(html: str) -> list[tuple[str, Element]]:
 
     for token in TOKEN.finditer(html):
         # an advert or note inside a sentence is left out; other noise keeps its text, as a block of its own
-        if token.start() > end and not (here.noise and here.tag in INLINE):
+        if token.start() > end and not (here.noise and here.left_out()):
             pieces.append(html[end:token.start()])
         end = token.end()
         closing, tag, attributes = token.group(2, 3, 4)
@@ -137,10 +195,13 @@ def read_page(html: str) -> list[tuple[str, Element]]:
                     here = at.parent
                 at = at.parent
         opened = _open(tag, attributes, here)
+        elements.append(opened)
         here.children.append(tag)
         if not attributes.endswith("/") or not inline:
             here = opened
     if end < len(html):
         pieces.append(html[end:])
     flush()
+    if elements:
+        _clear_article(elements, blocks)
     return blocks
