@@ -6,7 +6,9 @@ shrunk towards its registered domain, the domain's towards its public
 suffix, and the suffix's towards the rate of all pages.  The strength of each
 step is estimated from the data (empirical Bayes with beta-binomial priors).
 A host is blocked only when even the lower bound of its posterior rate is
-above the tolerated rate; hosts nothing is known about are allowed.
+above the tolerated rate.  A host without outcomes is judged by its domain and
+suffix, with their uncertainty; if the suffix has none either, nothing is
+known and the host is allowed.
 
 Everything is built from DataFrame functions.  Outcomes are counted per host
 before they are joined, so a host with a third of all pages costs one row.
@@ -83,42 +85,48 @@ def _shrunk(groups: DataFrame, parents: DataFrame, parent: str) -> DataFrame:
 
     The prior mean is the rate of the parent.  The strength, in pages, is the
     beta-binomial estimate by moments: the more the groups' rates differ
-    beyond chance, the less weight the prior gets.  ``parents`` has the
-    parent's name and ``rate``.
+    beyond chance, the less weight the prior gets.  Groups without pages have
+    no say in it.  ``parents`` has the parent's name, ``rate`` and ``variance``.
     """
     joined = groups.join(parents, parent, "left")
-    spread = F.pow(F.col("bad") / F.col("n") - F.col("rate"), 2)
+    spread = F.pow(F.try_divide("bad", "n") - F.col("rate"), 2)
     chance = F.col("rate") * (1 - F.col("rate"))
     moments = joined.where("n > 0").agg(
-        F.avg(spread).alias("spread"), F.avg(chance).alias("full"), F.avg(chance / F.col("n")).alias("noise"))
+        F.avg(spread).alias("spread"), F.avg(chance).alias("full"), F.avg(F.try_divide(chance, F.col("n"))).alias("noise"))
     strength = F.when(F.col("spread") > F.col("noise"),
                       (F.col("full") - F.col("spread")) / (F.col("spread") - F.col("noise"))).otherwise(1000.0)
     one = moments.select(F.coalesce(F.greatest(F.lit(1.0), F.least(F.lit(1000.0), strength)), F.lit(1.0)).alias("strength"))
-    return joined.join(F.broadcast(one)).withColumnRenamed("rate", "prior")
+    return joined.join(F.broadcast(one)).withColumnsRenamed({"rate": "prior", "variance": "prior_variance"})
+
+
+def _posterior(shrunk: DataFrame) -> DataFrame:
+    """Add ``rate`` and its ``variance``, which includes that of the prior mean."""
+    weight = F.col("n") + F.col("strength")
+    rated = shrunk.withColumn("rate", (F.col("bad") + F.col("strength") * F.col("prior")) / weight)
+    own = F.col("rate") * (1 - F.col("rate")) / (weight + 1)
+    return rated.withColumn("variance", own + F.pow(F.col("strength") / weight, 2) * F.col("prior_variance"))
 
 
 def host_reputation(outcomes: DataFrame, tolerated: float = 0.5, deviations: float = 1.645) -> DataFrame:
     """Posterior of each host's rate of bad pages.
 
     ``outcomes`` has ``host``, ``n`` labelled pages and ``bad`` ones among
-    them, one row per host.  The result adds ``rate``, ``lower`` (the mean
-    less ``deviations`` posterior standard deviations) and ``blocked``.
+    them, one row per host; ``n`` may be 0.  The result adds ``rate``,
+    ``lower`` (the mean less ``deviations`` posterior standard deviations) and
+    ``blocked``.  Rates are null below a suffix without labelled pages.
     """
     named = outcomes.select("host", "n", "bad", registered_domain(F.col("host")).alias("domain"),
                             public_suffix(F.col("host")).alias("suffix"))
     total = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
-    mean = (F.col("bad") + F.col("strength") * F.col("prior")) / (F.col("n") + F.col("strength"))
-    root = named.agg(F.coalesce(F.sum("bad") / F.sum("n"), F.lit(0.0)).alias("rate"))
-    suffixes = named.groupBy("suffix").agg(*total).withColumn("all", F.lit("all"))
-    suffixes = _shrunk(suffixes, root.withColumn("all", F.lit("all")), "all").select("suffix", mean.alias("rate"))
+    root = named.agg(F.coalesce(F.try_divide(F.sum("bad"), F.sum("n")), F.lit(0.0)).alias("rate"))
+    root = root.withColumns({"variance": F.lit(0.0), "all": F.lit("all")})
+    suffixes = named.groupBy("suffix").agg(*total).where("n > 0").withColumn("all", F.lit("all"))
+    suffixes = _posterior(_shrunk(suffixes, root, "all")).select("suffix", "rate", "variance")
     domains = named.groupBy("domain", "suffix").agg(*total)
-    domains = _shrunk(domains, suffixes, "suffix").select("domain", mean.alias("rate"))
-    hosts = _shrunk(named.drop("suffix"), domains, "domain")
-    weight = F.col("n") + F.col("strength")
-    deviation = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (weight + 1))
-    return (hosts.withColumn("mean", mean)
-            .select("host", "n", "bad", F.col("mean").alias("rate"), (F.col("mean") - deviations * deviation).alias("lower"))
-            .withColumn("blocked", F.col("lower") > tolerated))
+    domains = _posterior(_shrunk(domains, suffixes, "suffix")).select("domain", "rate", "variance")
+    hosts = _posterior(_shrunk(named.drop("suffix"), domains, "domain"))
+    return (hosts.select("host", "n", "bad", "rate", (F.col("rate") - deviations * F.sqrt("variance")).alias("lower"))
+            .withColumn("blocked", F.coalesce(F.col("lower") > tolerated, F.lit(False))))
 
 
 def filter_urls(pages: DataFrame, url: str = "url", rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -132,8 +140,7 @@ def filter_urls(pages: DataFrame, url: str = "url", rules: tuple[Rule, ...] = RU
     parts = pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     judged = parts.withColumns({"rule": rule, "verdict": verdict})
-    known = judged.where(F.col("verdict").isNotNull())
-    outcomes = known.groupBy("host").agg(F.count("*").alias("n"), F.count_if(F.col("verdict") == "block").alias("bad"))
+    outcomes = judged.groupBy("host").agg(F.count("verdict").alias("n"), F.count_if(F.col("verdict") == "block").alias("bad"))
     blocked = written(host_reputation(written(outcomes, "host-outcomes")).where("blocked").select("host"), "blocked-hosts")
     blocked = blocked.select(F.col("host").alias("blocked_host"))
     return (judged.join(blocked, F.col("host") == F.col("blocked_host"), "left")
