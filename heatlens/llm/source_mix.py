@@ -80,7 +80,7 @@ def _trade(state: Column, other: Column) -> Column:
 
     def settled(done: Column, copies: int, kept: Column, share: Column) -> Column:
         whole = F.struct(done["id"].alias("id"), F.lit(copies).alias("extra"))
-        rest = F.struct(kept["coin"].alias("coin"), kept["id"].alias("id"), kept["size"].alias("size"), share.alias("share"))
+        rest = F.struct(kept["id"].alias("id"), kept["coin"].alias("coin"), kept["size"].alias("size"), share.alias("share"))
         return F.struct(rest.alias("held"), F.concat(state["done"], F.array(whole)).alias("done"))
 
     return (F.when(held["id"].isNull(), F.struct(other.alias("held"), state["done"].alias("done")))
@@ -93,8 +93,11 @@ def _trade(state: Column, other: Column) -> Column:
 
 
 def _settle(groups: DataFrame) -> DataFrame:
-    """Settle all but one unit of each group: ``held`` and ``done``."""
-    unit = "struct<coin:double,id:bigint,size:double,share:double>"
+    """Settle all but one unit of each group: ``held`` and ``done``.
+
+    Units meet in the order of their ids, which says nothing about their coins.
+    """
+    unit = "struct<id:bigint,coin:double,size:double,share:double>"
     start = F.struct(F.lit(None).cast(unit).alias("held"),
                      F.array().cast("array<struct<id:bigint,extra:int>>").alias("done"))
     return (groups.groupBy("source", "group").agg(F.sort_array(F.collect_list("unit")).alias("units"))
@@ -108,7 +111,7 @@ def round_copies(units: DataFrame, group: int = GROUP) -> DataFrame:
     ``units`` has ``source``, a distinct ``id`` (long), ``size`` and ``share``
     (0 to 1).  The result has ``source``, ``id`` and ``extra``, 0 or 1.
     """
-    unit = F.struct(_chance("id", F.lit("order")).alias("coin"), "id", F.col("size").cast("double").alias("size"), "share")
+    unit = F.struct("id", _chance("id", F.lit("trade")).alias("coin"), F.col("size").cast("double").alias("size"), "share")
     counts = units.groupBy("source").agg(F.ceil(F.count("*") / group).alias("groups"))
     counts = written(counts, "mix-groups")
     widest = counts.agg(F.max("groups")).first()[0] or 0
@@ -119,7 +122,7 @@ def round_copies(units: DataFrame, group: int = GROUP) -> DataFrame:
         level = written(_settle(rows), "mix-level")
         whole.append(level.select("source", F.explode("done").alias("d")).select("source", "d.id", "d.extra"))
         last, widest = widest == 1, -(-widest // group)
-        fresh = F.struct(_chance("held.id", "group", F.lit(len(whole))).alias("coin"), "held.id", "held.size", "held.share")
+        fresh = F.struct("held.id", _chance("held.id", "group", F.lit(len(whole))).alias("coin"), "held.size", "held.share")
         rows = level.select("source", F.floor(F.col("group") / group).alias("group"), fresh.alias("unit"))
         if last:
             whole.append(rows.select("source", "unit.id", (F.col("unit.coin") < F.col("unit.share")).cast("int").alias("extra")))
