@@ -44,9 +44,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = written(find_leaks(docs, table(spark, data_dir, "benchmark")).select("doc_id").distinct(), "leaked-documents")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold a benchmark item.
+
+    A document without ``doc_id`` is known by its text.
+    """
+    own = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    keyed = docs.withColumn("_key", F.coalesce("doc_id", own))
+    leaks = find_leaks(keyed, table(spark, data_dir, "benchmark"), key="_key").select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(written(leaks, "leaked-documents"), "_key", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
