@@ -15,9 +15,9 @@ ranked by many tasks.  Only lengths, positions and checksums are shuffled.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +32,10 @@ SEQUENCE_LENGTH = 2048
 END = np.uint32(0).tobytes()
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words whose ids a task remembers.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 250_000
+#: Bytes of a text that are split into words at a time.
+SLICE = 1 << 20
+SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 
 class Run(NamedTuple):
@@ -75,6 +78,17 @@ def plan_slots(histogram: dict[int, int], capacity: int = SEQUENCE_LENGTH) -> li
     return sorted(runs)
 
 
+def _words(text: str) -> Iterator[list[bytes]]:
+    """The words of a text, slice by slice."""
+    raw, start = text.encode("utf-8", "replace"), 0
+    while start < len(raw):
+        space = SPACE.search(raw, start + SLICE)
+        end = space.start() if space else len(raw)
+        # without an argument, split() splits on exactly the six ASCII white space characters
+        yield raw[start:end].split()
+        start = end
+
+
 def token_pieces(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text: str = "text",
                  capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     """Token ids of documents in pieces: key, ``piece``, ``start``, ``length``, ``ids_crc32``.
@@ -92,17 +106,19 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text
         from tokenizers import Tokenizer
 
         tokenizer, known = Tokenizer.from_str(shared.value), {}
-        for batch in batches:
-            # bytes.split() without an argument splits on exactly the six ASCII white space characters
-            words = [(t or "").encode("utf-8", "replace").split() for t in batch["text"]]
+
+        def ids_of(words: list[bytes]) -> bytes:
             if len(known) > MOST_WORDS:
-                known = {}
-            fresh = list(set(chain.from_iterable(words)).difference(known))
+                known.clear()
+            fresh = list(set(words).difference(known))
             encoded = tokenizer.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)
             known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(fresh, encoded, strict=True))
+            return b"".join(map(known.__getitem__, words))
+
+        for batch in batches:
             rows = []
-            for name, own in zip(batch["key"], words, strict=True):
-                ids = b"".join([*map(known.__getitem__, own), END])
+            for name, content in zip(batch["key"], batch["text"], strict=True):
+                ids = b"".join([*map(ids_of, _words(content or "")), END])
                 for piece, at in enumerate(range(0, len(ids), size)):
                     part = ids[at:at + size]
                     rows.append((name, piece, at // len(END), len(part) // len(END), zlib.crc32(part)))

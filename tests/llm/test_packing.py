@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from heatlens.llm.packing import TOKENIZER_FILE, pack, packed_documents, plan_slots, token_pieces
+from heatlens.llm.packing import TOKENIZER_FILE, _words, pack, packed_documents, plan_slots, token_pieces
 
 
 def plain_best_fit(lengths, capacity):
@@ -82,6 +82,13 @@ def test_odd_documents_are_packed_whole(spark, tokenizer):
     assert pack(token_pieces(docs.limit(0), tokenizer)).collect() == []
 
 
+def test_words_of_long_texts_stay_whole():
+    text = " ".join(f"wörd{i}" for i in range(400_000)) + "\n" + "x" * 3_000_000 + "\t"
+    slices = list(_words(text))
+    assert len(slices) > 3
+    assert [w.decode() for words in slices for w in words] == text.split()
+
+
 def test_all_documents_of_a_table(spark, tiny):
     found = packed_documents(spark, tiny)
     assert found.dtypes == [("doc_id", "bigint"), ("piece", "int"), ("start", "bigint"), ("length", "bigint"),
