@@ -52,10 +52,12 @@ MERGED_ROWS = 200_000
 BUCKETS = 4
 
 #: State lives on the executors' disks instead of their heaps, and only its changes are saved after a batch.
+#: Disk is taken as it is needed: reserving it costs some megabytes per partition.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
