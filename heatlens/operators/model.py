@@ -32,6 +32,10 @@ FOREST_BINS = 64
 # Partitions of the training rows. Part of the model's definition: another number draws other samples.
 # A training row is a few doubles, so each can hold tens of millions of rows.
 TRAINING_PARTITIONS = 8
+# Training rows per task of a boosting job. Boosting draws no samples, so this affects its speed, not the model.
+BOOSTING_ROWS = 250_000
+# Stands for no held-out fold, when all rows are trained on.
+NO_FOLD = -1
 
 
 def exact_split(df: DataFrame, key: str, test_fraction: float = 0.3, seed: int = SPLIT_SEED,
@@ -106,6 +110,19 @@ class MedianImputer(Estimator, _HasColumns, DefaultParamsReadable, DefaultParams
         return MedianImputerModel(inputCols=cols, values=meds)
 
 
+def fold_imputers(rows: DataFrame, columns: list[str], folds: int) -> dict[int, MedianImputerModel]:
+    """Median imputers for the rows outside each ``fold``, and for all rows under :data:`NO_FOLD`.
+
+    All medians come from one quantile run; a column without values is filled with 0.
+    """
+    held = F.explode(F.array(*(F.lit(k) for k in (NO_FOLD, *range(folds)))))
+    long = to_long(rows.withColumn("held", held).where("held <> fold"), columns, ["held"])
+    found = {(r["held"], r["column"]): float(r["quantile"])
+             for r in exact_quantiles(long, ["held", "column"], "value", [0.5]).collect()}
+    return {k: MedianImputerModel(inputCols=columns, values=[found.get((k, c), 0.0) for c in columns])
+            for k in (NO_FOLD, *range(folds))}
+
+
 class PopulationScalerModel(Model, _HasColumns, DefaultParamsReadable, DefaultParamsWritable):
     """``(x − mean) / deviation`` per column; a zero deviation counts as 1."""
 
