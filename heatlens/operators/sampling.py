@@ -12,13 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heatlens.functions.projection import EPSG_2263, lon_lat_of_2263
+from heatlens.functions.systems import from_lon_lat
 from heatlens.operators.catalog import Grid
 
 
 def _g(grid, field: str) -> Column:
     if isinstance(grid, Grid):
         return F.lit(getattr(grid, field))
-    return grid[field]
+    if field != "x0":
+        return grid[field]
+    # a scene in another system would get wrong pixels without notice
+    other = F.concat(F.lit("the scene's grid is in EPSG:"), grid["epsg"].cast("string"), F.lit(f", not EPSG:{EPSG_2263}"))
+    return F.when(grid["epsg"] != EPSG_2263, F.raise_error(other).cast("double")).otherwise(grid[field])
 
 
 def pixel_col(x: Column, grid, clamp: bool = True) -> Column:
@@ -72,13 +78,14 @@ def sample_pixels(points: DataFrame, pixels: DataFrame, scene_id: int, grid: Gri
     """Attach the bands of the pixel under each point; one row per point.
 
     Points keep every column; ``px_row``/``px_col`` and ``bands`` are added.
+    ``x`` and ``y`` are in EPSG:2263 feet; the grid may also be in a UTM zone.
     The pixel scan is filtered to one scene with a literal, so the Parquet
     reader prunes it, and only the needed bands are read.
     """
-    keyed = points.withColumns({
-        "px_row": pixel_row(F.col(y), grid, clamp),
-        "px_col": pixel_col(F.col(x), grid, clamp),
-    })
+    east, north = F.col(x), F.col(y)
+    if grid.epsg != EPSG_2263:
+        east, north = from_lon_lat(*lon_lat_of_2263(east, north), grid.epsg)
+    keyed = points.withColumns({"px_row": pixel_row(north, grid, clamp), "px_col": pixel_col(east, grid, clamp)})
     pix = (pixels.where(F.col("scene_id") == F.lit(scene_id))
            .select("px_row", "px_col", *bands))
     return keyed.join(pix, ["px_row", "px_col"], "left")
