@@ -10,6 +10,8 @@ aggregate each and applied as literals in a single projection.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +28,6 @@ SQFT_TO_SQM = 0.092903
 NUMERIC_COLUMNS = ["shape_area", "heightroof", "cnstrct_yr", "groundelev"]
 CAPPED_COLUMNS = ["heightroof", "groundelev"]
 CAP_QUANTILE = 0.999
-# Attributes the clean building table does not keep.
-DROPPED_COLUMNS = ["name", "base_bbl", "mpluto_bbl", "cnstrct_yr", "doitt_id", "geomsource",
-                   "bin", "lststatype", "shape_len", "globalid", "feat_code", "lstmoddate"]
 CLEAN_COLUMNS = ["feature_id", "shape_area", "heightroof", "groundelev",
                  "calculated_area_sqm", "geometry"]
 
@@ -69,8 +68,8 @@ def _cap(value, column, caps: dict):
     return expr
 
 
-def clean_buildings(footprints: DataFrame, fitted: dict[str, dict] | None = None) -> DataFrame:
-    """The clean building table: typed, projected, measured, capped and filled."""
+def clean_buildings(footprints: DataFrame, fitted: dict[str, dict] | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """The clean building table: typed, projected, measured, capped and filled; ``keep`` names further columns."""
     typed = typed_footprints(footprints)
     fitted = fitted or fit_caps_and_medians(typed)
     cols = {}
@@ -86,7 +85,7 @@ def clean_buildings(footprints: DataFrame, fitted: dict[str, dict] | None = None
     cols["geometry"] = projected
     out = typed.withColumns(cols).withColumn(
         "calculated_area_sqm", F.lit(SQFT_TO_SQM) * geometry.polygon_area("geometry"))
-    return out.drop(*DROPPED_COLUMNS).select(*CLEAN_COLUMNS)
+    return out.select(*CLEAN_COLUMNS, *keep)
 
 
 def prepare_buildings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
