@@ -56,7 +56,7 @@ LON_0_RAD = math.radians(LON_0)
 
 
 def lcc_2263_xy(lon_deg: float, lat_deg: float) -> tuple[float, float]:
-    """Project one WGS84 point to EPSG:2263 feet (plain Python, for checks)."""
+    """Project one WGS84 point to EPSG:2263 feet in plain Python."""
     phi = math.radians(lat_deg)
     rho = RADIUS_K_FT * _t(phi) ** CONE_N
     theta = CONE_N * (math.radians(lon_deg) - LON_0_RAD)
@@ -64,6 +64,17 @@ def lcc_2263_xy(lon_deg: float, lat_deg: float) -> tuple[float, float]:
             FALSE_NORTHING_FT + RHO_0_FT - rho * math.cos(theta))
 
 
+def box_2263(west: float, south: float, east: float, north: float) -> tuple[float, float, float, float]:
+    """``min_x, min_y, max_x, max_y`` in feet around a box in degrees, up to 90 degrees from the central meridian.
+
+    Parallels bend away from the central meridian, so the lowest point of the
+    southern edge is the one nearest to it.  All other extremes are corners.
+    """
+    lowest = min(max(LON_0, west), east), south
+    xs, ys = zip(*(lcc_2263_xy(*p) for p in ((west, south), (east, south), (west, north), (east, north), lowest)))
+    return min(xs), min(ys), max(xs), max(ys)
+
+
 def _rho(lat: Column) -> Column:
     phi = F.radians(lat)
     s = F.sin(phi)

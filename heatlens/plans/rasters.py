@@ -10,17 +10,18 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatlens import session
-from heatlens.functions.projection import EPSG_2263, lon_lat_of_2263, metres_to_feet
+from heatlens.functions.projection import EPSG_2263, box_2263, lon_lat_of_2263, metres_to_feet
 from heatlens.functions.spectral import (all_zero, ndbi, ndvi, ndwi, scale_reflectance,
                                          surface_temperature_c)
 from heatlens.operators import catalog, sampling
 from heatlens.operators.catalog import Grid
 from heatlens.operators.quantiles import approx_rank_quantiles
 from heatlens.operators.regrid import on_grid
+from heatlens.sources.pixel_store import within_places
 from heatlens.sources.sinks import write_point_layer
 from heatlens.sources.stored import written
 from heatlens.sources.tables import SENTINEL_BANDS, read_table
@@ -308,14 +309,34 @@ def layer_crs(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("layer", F.col("epsg").cast("int"), "n_rows")
 
 
+def _spans(box: tuple[float, float, float, float]) -> list[Column]:
+    """First and last row and column of a scene's ``grid`` in which a box in feet can have pixels."""
+    grid, (min_x, min_y, max_x, max_y) = F.col("grid"), box
+    return [sampling.containing_row(F.lit(max_y), grid).alias("top"), sampling.containing_row(F.lit(min_y), grid).alias("bottom"),
+            sampling.containing_col(F.lit(min_x), grid).alias("left"), sampling.containing_col(F.lit(max_x), grid).alias("right")]
 
-def clip_raster(spark: SparkSession, data_dir: str, box=catalog.STUDY_BOX) -> DataFrame:
+
+def clip_raster(spark: SparkSession, data_dir: str, box=catalog.STUDY_BOX, store: str | None = None) -> DataFrame:
     """Pixels of all matching Sentinel-2 scenes whose centre lies in a longitude-latitude box.
 
-    Pixels keep their place in their scene's grid, fill included.
+    Pixels keep their place in their scene's grid, fill included.  The box is
+    first turned into a span of rows and columns of each scene, and only
+    pixels inside it are projected.  The widest spans of all scenes go to the
+    Parquet scan.  With ``store``, a folder of
+    :func:`heatlens.sources.pixel_store.write_pixel_store`, the scan also skips
+    other parts of the scenes.
     """
-    found = catalog.search_scenes(_scenes(spark, data_dir)).where(F.col("search") == "sentinel").select("scene_id", "grid")
-    centred = with_centres(read_table(spark, data_dir, "sentinel_pixels"), written(found.where(F.col("grid").isNotNull()), "scene-grids"))
+    bounds = box_2263(*box)
+    found = catalog.search_scenes(_scenes(spark, data_dir)).where((F.col("search") == "sentinel") & F.col("grid").isNotNull())
+    scenes = written(found.select("scene_id", "grid", *_spans(bounds)), "scene-grids")
+    # one row, whatever the number of scenes
+    widest = scenes.agg(F.min("scene_id").alias("first"), F.max("scene_id").alias("last"), *(F.min(c).alias(c) for c in ("top", "left")),
+                        *(F.max(c).alias(c) for c in ("bottom", "right"))).first()
+    pixels = spark.read.parquet(store).where(within_places(bounds)).drop("place") if store else read_table(spark, data_dir, "sentinel_pixels")
+    row, col = F.col("px_row"), F.col("px_col")
+    near = pixels.where(F.col("scene_id").between(widest["first"], widest["last"]) & row.between(widest["top"], widest["bottom"])
+                        & col.between(widest["left"], widest["right"]))
+    centred = with_centres(near, scenes).where(row.between(F.col("top"), F.col("bottom")) & col.between(F.col("left"), F.col("right")))
     longitude, latitude = lon_lat_of_2263(F.col("x"), F.col("y"))
     west, south, east, north = box
     return (centred.withColumns({"longitude": longitude, "latitude": latitude})
