@@ -8,7 +8,7 @@ different text; both are measured as entropy over the site's pages.  Menus,
 notices and footers come out near 0, article paragraphs near 1.  Branches of
 low importance are removed from each page.
 
-A site with few pages gives no evidence, so elements that declare themselves
+A site with few pages gives little evidence, so elements that declare themselves
 boilerplate, by tag, role or class name, are removed everywhere.  If a page
 marks its article, only text inside it counts.
 
@@ -29,9 +29,9 @@ from heatlens.llm.page_tree import Element, read_page, signed_hash
 from heatlens.llm.storage import table
 from heatlens.sources.stored import written
 
-#: A node on fewer different pages of its site is not judged.
-LEAST_PAGES = 8
 LEAST_IMPORTANCE = 0.15
+#: Headings, paragraphs and items are never removed for themselves: "Ingredients" stands on every recipe.
+TEXT_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd pre blockquote figcaption caption td th".split())
 #: Weight of a node's content against its presentation, to the power of the number of styles.
 CONTENT_WEIGHT = 0.9
 SEEN, TEXT, STYLE = 0, 1, 2
@@ -73,6 +73,7 @@ def node_importance(pages: DataFrame) -> DataFrame:
 
     ``pages`` has ``host`` and ``html``.  The result has ``host``, ``node``,
     ``pages`` (different pages with the node) and ``importance`` from 0 to 1.
+    The fewer pages speak against a node, the closer its importance is to 1.
     """
     features = pages.mapInPandas(_features, "host string, page long, features array<struct<node:long,kind:int,value:long>>")
     once = features.dropDuplicates(["host", "page"]).select("host", F.inline("features"))
@@ -86,14 +87,15 @@ def node_importance(pages: DataFrame) -> DataFrame:
     content = 1 - F.col("shared") / full
     presentation = 1 - F.col("styled") / F.col("pages") / full
     weight = F.pow(F.lit(CONTENT_WEIGHT), "styles")
-    importance = F.when(F.col("pages") > 1, (1 - weight) * presentation + weight * content).otherwise(1.0)
+    measured = (1 - weight) * presentation + weight * content
+    importance = F.when(F.col("pages") > 1, 1 - (1 - measured) * (1 - 1 / F.col("pages"))).otherwise(1.0)
     return nodes.select("host", "node", "pages", importance.alias("importance"))
 
 
 def main_text(html: str | None, unimportant: frozenset[int] = frozenset()) -> str:
     """Text of a page without boilerplate, blocks parted by an empty line."""
     kept = [text for text, element in candidates(html)
-            if not unimportant or not any(node.key in unimportant for node in element.chain())]
+            if not unimportant or not any(node.key in unimportant and node.tag not in TEXT_TAGS for node in element.chain())]
     return "\n\n".join(kept)
 
 
@@ -106,7 +108,7 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
     """
     sited = pages.withColumn("_host", page_host(F.col(url)))
     importance = node_importance(sited.select(F.col("_host").alias("host"), F.col(html).alias("html")))
-    low = importance.where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
+    low = importance.where(F.col("importance") < LEAST_IMPORTANCE)
     low = written(low.groupBy("host").agg(F.collect_list("node").alias("_low")), "unimportant-nodes")
 
     @F.pandas_udf("string")

@@ -34,6 +34,15 @@ NOISE_NAMES = frozenset("""ad ads advert adverts advertisement advertising banne
     newsletter notice notification pager pagination popup promo promotion recommended related replies respond share
     sharing sidebar signup social sponsor sponsored subscribe subscription teaser toolbar topbar widget""".split())
 HEADERS = frozenset(["header"])
+#: Words that class names add to those above without another meaning.
+BOX_WORDS = frozenset("""area bar block box buttons container content form icons inner item items link links list
+    post posts section slot unit wrap wrapper""".split())
+#: Noise names that are also titles of chapters, from which ids are made.
+TITLES = frozenset("discussion disclaimer navigation notice notification pagination promotion recommended related subscription".split())
+#: Elements that can be a box; ids of others inside an article come from its headings.
+BOXES = frozenset("div ul ol".split())
+#: Elements nested deeper are put beside one another, as browsers do from some depth on.
+MOST_DEPTH = 64
 #: Marks of the element that holds the article, from the widest to the narrowest.
 ARTICLE_MARKS = ("main", "article", "articlebody")
 
@@ -45,7 +54,7 @@ class Element:
     ``names`` are its class names and ids that do, and ``mark`` is its article mark, if any.
     """
 
-    __slots__ = ("tag", "parent", "key", "plain_noise", "names", "noise", "mark", "article", "children")
+    __slots__ = ("tag", "parent", "key", "plain_noise", "names", "noise", "mark", "article", "children", "depth", "_style")
 
     def __init__(self, tag: str, parent: Element | None, key: int, plain_noise: bool = False,
                  names: frozenset[str] = frozenset(), mark: str = "") -> None:
@@ -53,6 +62,8 @@ class Element:
         self.plain_noise = plain_noise or parent is not None and parent.plain_noise
         self.article = bool(mark) or parent is not None and parent.article
         self.children: list[str] = []
+        self.depth = 0 if parent is None else parent.depth + 1
+        self._style: int | None = None
         self.judge()
 
     def judge(self) -> None:
@@ -75,9 +86,11 @@ class Element:
         return found
 
     def style(self) -> int:
-        """Hash of the kinds of children in order, repeats counted once."""
-        kinds = [k for i, k in enumerate(self.children) if not i or k != self.children[i - 1]]
-        return signed_hash("|".join(kinds))
+        """Hash of the kinds of children in order, repeats counted once; asked for when the page is read."""
+        if self._style is None:
+            kinds = [k for i, k in enumerate(self.children) if not i or k != self.children[i - 1]]
+            self._style = signed_hash("|".join(kinds))
+        return self._style
 
 
 def signed_hash(text: str) -> int:
@@ -85,6 +98,20 @@ def signed_hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
+def _boxes_in_article(tag: str, classes: str, id_: str) -> set[str]:
+    """Noise names of an element inside the article.
+
+    There a class like "share-price" can belong to the text, so a name counts
+    only if it says nothing else than that the element is such a box.
+    """
+    found = set()
+    for name, names in [(c, NOISE_NAMES) for c in classes.split()] + [(id_, NOISE_NAMES - TITLES)] * (tag in BOXES):
+        words = {w.lower() for w in NAME_PART.findall(name)}
+        if words <= names | BOX_WORDS:
+            found |= words & names
+    return found
+
+
 def _open(tag: str, attributes: str, parent: Element) -> Element:
     """The element that a tag begins, judged by its name and attributes."""
     values = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attributes)} if attributes else {}
@@ -96,7 +123,9 @@ def _open(tag: str, attributes: str, parent: Element) -> Element:
         or "display:none" in values.get("style", "").replace(" ", "").lower()
     if tag in ("html", "body"):
         names = set()
-    elif mark or parent.article:
+    elif parent.article and not mark:
+        names = _boxes_in_article(tag, values.get("class", ""), values.get("id", ""))
+    elif mark:
         names &= NOISE_NAMES
     else:
         # a header with the title inside the article belongs to it, one around or before it doesn't
@@ -153,7 +182,11 @@ def read_page(html: str) -> list[tuple[str, Element]]:
             if text:
                 blocks.append((text, here))
 
-    for token in TOKEN.finditer(html):
+    # nothing after the last ">" is a tag, but a comment may begin there
+    last = html.rfind(">") + 1
+    comment = html.find("<!--", last)
+    html = html if comment < 0 else html[:comment]
+    for token in TOKEN.finditer(html, 0, last):
         # an advert or note inside a sentence is left out; other noise keeps its text, as a block of its own
         if token.start() > end and not (here.noise and here.left_out()):
             pieces.append(html[end:token.start()])
@@ -194,6 +227,8 @@ def read_page(html: str) -> list[tuple[str, Element]]:
                 if at.tag in ENDS[tag]:
                     here = at.parent
                 at = at.parent
+        while here.depth >= MOST_DEPTH:
+            here = here.parent
         opened = _open(tag, attributes, here)
         elements.append(opened)
         here.children.append(tag)
