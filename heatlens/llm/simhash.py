@@ -29,6 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from heatlens.llm.row_marks import position, repeat_rows, with_positions
 from heatlens.llm.storage import table
 from heatlens.operators.components import connected_components
 from heatlens.sources.stored import written
@@ -179,16 +180,14 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     Rows that share a key stay if one of them is kept, but only once where
     their texts are equal.  Rows without a key can't be told apart and stay.
     """
-    prints = written(docs.select(F.col(key), simhash(F.col(text)).alias("print")), "document-prints")
-    named = near_duplicate_groups(prints, key).groupBy(key).agg(
-        F.every(F.col(key) != F.col("component_id")).alias("copy"), F.count("*").alias("rows"))
-    named = written(named.where("copy or rows > 1"), "document-copies")
-    kept = docs.join(named.where("copy").select(key), key, "left_anti").select(docs.columns)
-    repeated = named.where(f"not copy and rows > 1 and {key} is not null").select(key)
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, key, "left_semi").select(docs.columns).dropDuplicates([key, text])
-    return kept.join(repeated, key, "left_anti").select(docs.columns).unionByName(once)
+    docs = with_positions(docs)
+    prints = written(docs.select(F.col(key).alias("key"), simhash(F.col(text)).alias("print"), F.xxhash64(text).alias("text_hash"),
+                                 position().alias("at")), "document-prints")
+    grouped = written(near_duplicate_groups(prints, "key"), "document-groups")
+    texts = grouped.where("key is not null").groupBy("key", "print", "text_hash").agg(
+        F.min("at").alias("at"), F.bool_or(F.col("key") == F.col("component_id")).alias("first"))
+    kept = texts.join(texts.where("first").select("key").distinct(), "key", "left_semi").select("at")
+    return repeat_rows(docs, kept.union(grouped.where("key is null").select("at")).withColumn("copies", F.lit(1)))
 
 
 def document_groups(spark, data_dir: str) -> DataFrame:
