@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from heatlens.llm.byte_shards import ROW_OVERHEAD, assign_shards
 from heatlens.llm.decontamination import find_leaks
 from heatlens.llm.language_id import UNKNOWN, fit_languages, identify_languages
+from heatlens.llm.row_marks import position, repeat_rows, with_positions
 from heatlens.llm.simhash import drop_near_duplicates
-from heatlens.llm.source_mix import mix_sources, word_count
+from heatlens.llm.source_mix import MOST_COPIES, mix_sources, word_count
 from heatlens.llm.storage import table
 from heatlens.sources.stored import written
 
@@ -56,12 +57,9 @@ def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights in words."""
-    words = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-words")
-    copies = mix_sources(words, "size").select("doc_id", "source", "copies").distinct()
-    copies = written(copies.toDF("mix_id", "mix_source", "copies"), "document-copies")
-    same = F.equal_null("doc_id", "mix_id") & F.equal_null("source", "mix_source")
-    repeated = F.explode(F.array_repeat(F.lit(1), F.col("copies")))
-    return docs.join(copies, same).select(*docs.columns, repeated.alias("_copy")).select(docs.columns)
+    docs = with_positions(docs)
+    words = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), position().alias("at")), "document-words")
+    return repeat_rows(docs, mix_sources(words, "size").select("at", "copies"), MOST_COPIES)
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
