@@ -12,10 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heatlens.functions import bitmaps
 from heatlens.functions.projection import EPSG_2263, lon_lat_of_2263
 from heatlens.functions.systems import from_lon_lat
 from heatlens.operators.catalog import Grid
 
+#: Largest grid whose wanted cells are sent to every task, in bytes: two thousand million cells.
+MOST_BITMAP_BYTES = 1 << 28
+
 
 def _g(grid, field: str) -> Column:
     if isinstance(grid, Grid):
@@ -80,15 +84,30 @@ def sample_pixels(points: DataFrame, pixels: DataFrame, scene_id: int, grid: Gri
     Points keep every column; ``px_row``/``px_col`` and ``bands`` are added.
     ``x`` and ``y`` are in EPSG:2263 feet; the grid may also be in a UTM zone.
     The pixel scan is filtered to one scene with a literal, so the Parquet
-    reader prunes it, and only the needed bands are read.
+    reader prunes it, and only the needed bands are read.  Pixels without a
+    point are dropped where they are read.
     """
     east, north = F.col(x), F.col(y)
     if grid.epsg != EPSG_2263:
         east, north = from_lon_lat(*lon_lat_of_2263(east, north), grid.epsg)
     keyed = points.withColumns({"px_row": pixel_row(north, grid, clamp), "px_col": pixel_col(east, grid, clamp)})
-    pix = (pixels.where(F.col("scene_id") == F.lit(scene_id))
-           .select("px_row", "px_col", *bands))
-    return keyed.join(pix, ["px_row", "px_col"], "left")
+    pix = pixels.where(F.col("scene_id") == F.lit(scene_id)).select("px_row", "px_col", *bands)
+    return keyed.join(wanted_pixels(pix, keyed, grid), ["px_row", "px_col"], "left")
+
+
+def wanted_pixels(pixels: DataFrame, points: DataFrame, grid: Grid) -> DataFrame:
+    """The pixels of one scene that some point lies in, found before anything is shuffled.
+
+    Both tables have ``px_row`` and ``px_col``.  The wanted cells are sent to every
+    task as bitmaps, which take a bit per cell of the grid however many points there are.
+    Points beside the grid may keep a pixel each that the join then leaves out.
+    """
+    cell = F.col("px_row").cast("long") * grid.width + F.col("px_col")
+    wanted = points.groupBy(bitmaps.part(cell).alias("_part")).agg(bitmaps.bitmap_of(cell).alias("_wanted"))
+    if grid.width * grid.height // 8 <= MOST_BITMAP_BYTES:
+        wanted = F.broadcast(wanted)
+    return (pixels.withColumn("_part", bitmaps.part(cell)).join(wanted, "_part")
+            .where(bitmaps.holds(F.col("_wanted"), cell)).select(pixels.columns))
 
 
 def empty_bands(points: DataFrame, bands: list[str], band_type: str = "int") -> DataFrame:
