@@ -4,8 +4,8 @@ The export holds every attribute as text and the outline as GeoJSON.  The
 clean-up converts four attributes to numbers, projects every vertex to
 EPSG:2263 feet, measures the planar area, caps heights and elevations at
 their 0.999 quantile and fills their gaps with the median of the capped
-values.  The caps and medians are two scalars per column, fitted with one
-aggregate each and applied as literals in a single projection.
+values.  The caps and medians are two scalars per column, fitted together and
+applied as literals in a single projection.
 """
 
 from __future__ import annotations
@@ -40,32 +40,19 @@ def typed_footprints(footprints: DataFrame) -> DataFrame:
 def fit_caps_and_medians(typed: DataFrame, columns=CAPPED_COLUMNS) -> dict[str, dict]:
     """Per column: non-null count, 0.999 quantile, raw median, capped median.
 
-    Two exact-quantile aggregates over the long view of the columns; the
-    result is a handful of scalars, so it is brought to the driver.
+    One exact-quantile run over the long view of the columns; the result is a
+    handful of scalars, so it is brought to the driver.
     """
     long = profile.to_long(typed, list(columns))
-    raw = exact_quantiles(long, ["column"], "value", [CAP_QUANTILE, 0.5]).collect()
-    counts = dict(long.groupBy("column").agg(F.count("value")).collect())
-    caps = {c: None for c in columns}
-    med_raw = {c: None for c in columns}
-    for r in raw:
-        if r["q"] == CAP_QUANTILE:
-            caps[r["column"]] = r["quantile"]
-        else:
-            med_raw[r["column"]] = r["quantile"]
-    capped = long.withColumn("value", _cap(F.col("value"), F.col("column"), caps))
-    med_capped = {r["column"]: r["quantile"] for r in
-                  exact_quantiles(capped, ["column"], "value", [0.5]).collect()}
-    return {c: {"non_null": int(counts.get(c) or 0), "q999": caps[c], "median_raw": med_raw[c],
-                "median_capped": med_capped.get(c)} for c in columns}
-
-
-def _cap(value, column, caps: dict):
-    expr = value
-    for name, cap in caps.items():
-        if cap is not None:
-            expr = F.when((column == name) & (value > F.lit(cap)), F.lit(cap)).otherwise(expr)
-    return expr
+    found = {(r["column"], r["q"]): r["quantile"] for r in exact_quantiles(long, ["column"], "value", [CAP_QUANTILE, 0.5]).collect()}
+    counts = {r["column"]: r for r in long.groupBy("column").agg(F.count("value").alias("n"), F.min("value").alias("least")).collect()}
+    fitted = {}
+    for c in columns:
+        cap, median, n = found.get((c, CAP_QUANTILE)), found.get((c, 0.5)), counts[c]["n"] if c in counts else 0
+        # the cap lies above the middle values, except the larger one of two
+        capped = (counts[c]["least"] + cap) / 2 if n == 2 else median
+        fitted[c] = {"non_null": n, "q999": cap, "median_raw": median, "median_capped": capped}
+    return fitted
 
 
 def clean_buildings(footprints: DataFrame, fitted: dict[str, dict] | None = None, keep: Sequence[str] = ()) -> DataFrame:
