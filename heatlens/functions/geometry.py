@@ -9,6 +9,8 @@ functions evaluated on the executors; no per-row Python is involved.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,6 +97,11 @@ def polygon_area(polys) -> Column:
     return F.aggregate(areas, F.lit(0.0), lambda acc, a: acc + a) / 2.0
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
+
+
 def polygon_centroid(polys) -> Column:
     """Area centroid ``struct(x, y)`` with holes removed and parts combined.
 
@@ -117,9 +124,8 @@ def polygon_centroid(polys) -> Column:
             lambda acc, t: F.struct((acc["a"] + t["c"]).alias("a"),
                                     (acc["mx"] + t["c"] * t["sx"]).alias("mx"),
                                     (acc["my"] + t["c"] * t["sy"]).alias("my")))
-        orient = F.signum(sums["a"]) * F.when(is_shell, F.lit(1.0)).otherwise(F.lit(-1.0))
-        return F.struct((sums["a"] * orient).alias("a"), (sums["mx"] * orient).alias("mx"),
-                        (sums["my"] * orient).alias("my"))
+        sign = F.when(is_shell, F.lit(1.0)).otherwise(F.lit(-1.0))
+        return _once(sums, lambda s: F.struct(*((s[c] * F.signum(s["a"]) * sign).alias(c) for c in ("a", "mx", "my"))))
 
     all_rings = F.flatten(F.transform(polys, lambda p: F.transform(
         p, lambda r, i: ring_terms(r, i == 0))))
@@ -128,10 +134,8 @@ def polygon_centroid(polys) -> Column:
         F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my")),
         lambda acc, t: F.struct((acc["a"] + t["a"]).alias("a"), (acc["mx"] + t["mx"]).alias("mx"),
                                 (acc["my"] + t["my"]).alias("my")))
-    a2 = total["a"]
-    return F.when(a2 != 0, F.struct(
-        (rx + total["mx"] / (3.0 * a2)).alias("x"),
-        (ry + total["my"] / (3.0 * a2)).alias("y")))
+    return _once(total, lambda t: F.when(t["a"] != 0, F.struct(
+        (rx + t["mx"] / (3.0 * t["a"])).alias("x"), (ry + t["my"] / (3.0 * t["a"])).alias("y"))))
 
 
 def count_parts(polys) -> Column:

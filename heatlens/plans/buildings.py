@@ -21,6 +21,7 @@ from heatlens.functions.parsing import parse_decimal, parse_modified_date
 from heatlens.functions.projection import METRES_PER_US_FOOT
 from heatlens.operators import profile
 from heatlens.operators.quantiles import approx_rank_quantiles, exact_quantiles
+from heatlens.sources.stored import written
 from heatlens.sources.tables import FOOTPRINT_TEXT_COLUMNS, read_table
 
 # Square feet to square metres, as used for building areas.
@@ -85,8 +86,10 @@ def prepare_buildings(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def building_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean buildings with non-zero area at their area centroid (EPSG:2263 feet)."""
-    clean = clean_buildings(read_table(spark, data_dir, "footprints"))
-    return (clean.where(F.col("calculated_area_sqm") != 0)
+    clean = clean_buildings(read_table(spark, data_dir, "footprints")).select(
+        "feature_id", "calculated_area_sqm", "heightroof", "geometry")
+    # written, as a filter on the area would otherwise read and project every outline once more
+    return (written(clean, "measured-buildings").where(F.col("calculated_area_sqm") != 0)
             .withColumn("_c", geometry.polygon_centroid("geometry"))
             .select("feature_id", "calculated_area_sqm", "heightroof",
                     F.col("_c.x").alias("cx"), F.col("_c.y").alias("cy")))
