@@ -92,16 +92,21 @@ def test_leaks_are_found_with_edits_and_clean_texts_left_alone(spark):
     assert decontamination.find_leaks(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
-def test_edit_distance_matches_plain_dynamic_programming():
+def word_edits(item, passage) -> int:
+    row = list(range(len(passage) + 1))
+    for i, a in enumerate(item, 1):
+        last, row = row, [i]
+        for j, b in enumerate(passage, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (a != b)))
+    return row[-1]
+
+
+def test_closest_passage_matches_a_comparison_with_every_passage():
     draw = np.random.default_rng(1)
     for _ in range(30):
-        item, window = draw.integers(0, 4, 6), draw.integers(0, 4, 9)
-        row = list(range(10))
-        for i, a in enumerate(item, 1):
-            last, row = row, [i]
-            for j, b in enumerate(window, 1):
-                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (a != b)))
-        assert decontamination.edit_distances(item, window[None])[0] == min(row)
+        item, words = draw.integers(0, 4, 6), draw.integers(0, 4, 12)
+        every = ((word_edits(item, words[i:j]), i) for i in range(13) for j in range(i, 13))
+        assert decontamination.closest_passage(item, words) == min(every)
 
 
 def test_languages_on_held_out_documents(spark, tiny):
