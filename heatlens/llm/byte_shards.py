@@ -35,27 +35,30 @@ def shard_by_bytes(docs: DataFrame, size: str, order: list[str], shards: int = S
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = (docs.drop("shard", "slot", "part").repartitionByRange(parts, *order)
-             .withColumn("part", F.spark_partition_id()))
+    places = [f"place_{i}" for i in range(len(order))]
+    # the columns of docs travel in a struct, so they may bear any names
+    rows = docs.select(F.struct(*docs.drop("shard", "slot").columns).alias("doc"), F.col(size).alias("size"),
+                       *(F.col(c).alias(p) for c, p in zip(order, places, strict=True)))
+    dealt = rows.repartitionByRange(parts, *places).withColumn("part", F.spark_partition_id())
     dealt = written(dealt, "shard-order")
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
-    totals = dealt.groupBy("part").agg(F.sum(size).alias("bytes"), F.count("*").alias("rows"))
+    totals = dealt.groupBy("part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
     starts = written(totals.select(
         "part", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("bytes_before"),
         F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("rows_before"),
         F.sum("bytes").over(everything).alias("total")), "shard-starts")
-    inside = Window.partitionBy("part").orderBy(*order)
+    inside = Window.partitionBy("part").orderBy(*places)
     upto = inside.rowsBetween(Window.unboundedPreceding, 0)
-    placed = (dealt.withColumns({"row_inside": F.row_number().over(inside), "bytes_inside": F.sum(size).over(upto)})
+    placed = (dealt.withColumns({"row_inside": F.row_number().over(inside), "bytes_inside": F.sum("size").over(upto)})
               .join(starts, "part"))
-    middle = F.col("bytes_before") + F.col("bytes_inside") - F.col(size) / 2
+    middle = F.col("bytes_before") + F.col("bytes_inside") - F.col("size") / 2
     shard = F.least(F.lit(shards - 1), F.floor(middle / F.col("total") * shards)).cast("int")
     placed = placed.withColumns({"shard": F.coalesce(shard, F.lit(0)), "row": F.col("rows_before") + F.col("row_inside") - 1})
-    placed = placed.drop("part", "row_inside", "bytes_inside", "bytes_before", "rows_before", "total")
+    placed = placed.select("doc", "shard", "row")
     # one row per shard
     first = written(placed.groupBy("shard").agg(F.min("row").alias("first_row")), "shard-firsts")
-    return placed.join(F.broadcast(first), "shard").withColumn("slot", F.col("row") - F.col("first_row")).drop("row", "first_row")
+    return placed.join(F.broadcast(first), "shard").select("doc.*", "shard", (F.col("row") - F.col("first_row")).alias("slot"))
 
 
 def assign_shards(docs: DataFrame, size: str, order: list[str], shards: int = SHARDS) -> DataFrame:

@@ -21,7 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatlens.llm.storage import table
+from heatlens.llm.storage import table, unused_name
 from heatlens.sources.stored import written
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -142,10 +142,11 @@ def filter_urls(pages: DataFrame, url: str = "url", rules: tuple[Rule, ...] = RU
     judged = parts.withColumns({"rule": rule, "verdict": verdict})
     outcomes = judged.groupBy("host").agg(F.count("verdict").alias("n"), F.count_if(F.col("verdict") == "block").alias("bad"))
     blocked = written(host_reputation(written(outcomes, "host-outcomes")).where("blocked").select("host"), "blocked-hosts")
-    blocked = blocked.select(F.col("host").alias("blocked_host"))
-    return (judged.join(blocked, F.col("host") == F.col("blocked_host"), "left")
-            .withColumn("verdict", F.coalesce("verdict", F.when(F.col("blocked_host").isNotNull(), "block").otherwise("allow")))
-            .drop("blocked_host"))
+    name = unused_name(judged, "blocked_host")
+    blocked = blocked.select(F.col("host").alias(name))
+    return (judged.join(blocked, F.col("host") == F.col(name), "left")
+            .withColumn("verdict", F.coalesce("verdict", F.when(F.col(name).isNotNull(), "block").otherwise("allow")))
+            .drop(name))
 
 
 def url_verdicts(spark, data_dir: str) -> DataFrame:

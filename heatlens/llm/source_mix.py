@@ -25,7 +25,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatlens.llm.storage import table
+from heatlens.llm.storage import table, unused_name
 from heatlens.sources.stored import written
 
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -143,6 +143,7 @@ def mix_sources(docs: DataFrame, size: str, source: str = "source", key: str = "
     ``docs`` that bear one of the three names are replaced.
     """
     docs = docs.drop("source_size", "target", "copies")
+    mix_source, mix_id = unused_name(docs, "mix_source"), unused_name(docs, "mix_id")
     plain = docs.select(F.col(source).alias("source"), F.xxhash64(key, F.isnull(key)).alias("id"), F.col(size).alias("size"))
     units = written(plain.groupBy("source", "id").agg(F.sum("size").alias("size")), "mix-units")
     sizes = units.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
@@ -155,11 +156,11 @@ def mix_sources(docs: DataFrame, size: str, source: str = "source", key: str = "
     extra = extra.select(F.col("source").alias("s"), F.col("id").alias("i"), "extra")
     own = F.when(F.col("size") == 0, (_chance("id", F.lit("empty")) < F.col("share")).cast("int")).otherwise(0)
     copies = (rated.join(extra, F.equal_null("source", "s") & (F.col("id") == F.col("i")), "left")
-              .select(F.col("source").alias("mix_source"), F.col("id").alias("mix_id"), "source_size", "target",
+              .select(F.col("source").alias(mix_source), F.col("id").alias(mix_id), "source_size", "target",
                       (F.col("base") + F.coalesce("extra", own)).alias("copies")))
     copies = written(copies, "mix-copies")
-    same = (F.xxhash64(docs[key], F.isnull(docs[key])) == F.col("mix_id")) & F.equal_null(docs[source], F.col("mix_source"))
-    return docs.join(copies, same).drop("mix_source", "mix_id")
+    same = (F.xxhash64(docs[key], F.isnull(docs[key])) == F.col(mix_id)) & F.equal_null(docs[source], F.col(mix_source))
+    return docs.join(copies, same).drop(mix_source, mix_id)
 
 
 def mixed_documents(spark, data_dir: str) -> DataFrame:

@@ -8,3 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores after it as no column of ``df`` bears."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
