@@ -19,7 +19,7 @@ from heatlens.llm.language_id import UNKNOWN, fit_languages, identify_languages
 from heatlens.llm.row_marks import position, repeat_rows, with_positions
 from heatlens.llm.simhash import drop_near_duplicates
 from heatlens.llm.source_mix import MOST_COPIES, mix_sources, word_count
-from heatlens.llm.storage import table
+from heatlens.llm.storage import table, unused_name
 from heatlens.sources.stored import written
 
 #: A document goes if no language is more likely than this.
@@ -35,8 +35,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = fit_languages(docs.select("text", F.col("lang").alias("language")))
     if not model.languages:
         return docs
-    known = identify_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).where(F.col("lang_score") >= LEAST_CERTAINTY)
-    return known.select(docs.columns)
+    aside = {c: unused_name(docs, c) for c in ("lang_pred", "lang_score")}
+    judged = identify_languages(docs.withColumnsRenamed(aside), model)
+    known = judged.where(F.col("lang_pred") != UNKNOWN).where(F.col("lang_score") >= LEAST_CERTAINTY)
+    return known.drop(*aside).withColumnsRenamed({new: c for c, new in aside.items()}).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,9 +52,10 @@ def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str)
     A document without ``doc_id`` is known by its text.
     """
     own = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
-    keyed = docs.withColumn("_key", F.coalesce("doc_id", own))
-    leaks = find_leaks(keyed, table(spark, data_dir, "benchmark"), key="_key").select(F.col("doc_id").alias("_key")).distinct()
-    return keyed.join(written(leaks, "leaked-documents"), "_key", "left_anti").select(docs.columns)
+    key = unused_name(docs, "key")
+    keyed = docs.withColumn(key, F.coalesce("doc_id", own))
+    leaks = find_leaks(keyed, table(spark, data_dir, "benchmark"), key=key).select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(written(leaks, "leaked-documents"), key, "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -63,11 +66,15 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the shard of every document; shards have nearly equal bytes."""
-    text = F.col("text")
-    sized = docs.withColumns({"_size": F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + ROW_OVERHEAD,
-                              "_hash": F.xxhash64(text)})
-    return assign_shards(sized, "_size", ["_hash", "doc_id"]).select(*docs.columns, "shard")
+    """Add the shard of every document; shards have nearly equal bytes.
+
+    A column that is already named ``shard`` is replaced.
+    """
+    docs, text = docs.drop("shard"), F.col("text")
+    size, digest = unused_name(docs, "size"), unused_name(docs, "digest")
+    sized = docs.withColumns({size: F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + ROW_OVERHEAD,
+                              digest: F.xxhash64(text)})
+    return assign_shards(sized, size, [digest, "doc_id"]).select(*docs.columns, "shard")
 
 
 STAGES = [
