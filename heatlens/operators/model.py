@@ -17,7 +17,7 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatlens.operators.ordering import renumber
@@ -29,8 +29,9 @@ FOREST_SEED = 42
 FOREST_TREES = 100
 FOREST_DEPTH = 10
 FOREST_BINS = 64
-# Partitions of the training rows. Part of the model's definition: another number draws other samples.
-# A training row is a few doubles, so each can hold tens of millions of rows.
+# Session setting for the partitions of the training rows, and its default. The number bounds the tasks that fit
+# a forest, so raise it with the cluster. It is part of the model's definition: another number draws other samples.
+TRAINING_PARTITIONS_CONF = "spark.heatlens.trainingPartitions"
 TRAINING_PARTITIONS = 8
 # Training rows per task of a boosting job. Boosting draws no samples, so this affects its speed, not the model.
 BOOSTING_ROWS = 250_000
@@ -52,13 +53,20 @@ def exact_split(df: DataFrame, key: str, test_fraction: float = 0.3, seed: int =
         "_h", "_rn")
 
 
-def training_partitions(df: DataFrame, key: str, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+def partition_setting(spark: SparkSession) -> int:
+    """Number of partitions that forests are trained in."""
+    return int(spark.conf.get(TRAINING_PARTITIONS_CONF, str(TRAINING_PARTITIONS)))
+
+
+def training_partitions(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """The same rows, dealt by a hash of ``key`` and sorted by it within each partition.
 
     Tree learners draw their bootstrap samples partition by partition.  With
     rows always in the same place, a model doesn't depend on how its input
-    was partitioned, on its row count, or on the number of cores.
+    was partitioned, on its row count, or on the number of cores.  Without
+    ``partitions``, the session's setting applies.
     """
+    partitions = partitions or partition_setting(df.sparkSession)
     return df.repartition(partitions, F.col(key)).sortWithinPartitions(key).checkpoint(eager=True)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatlens.session import checkpoint_dir
+from heatlens.sources.stored import written
 
 _POSITION_BITS = 33
 
@@ -63,3 +64,34 @@ def running_totals(df: DataFrame, group: str, order: str, columns: list[str],
     along = Window.partitionBy(group, "_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {c: F.sum(c).over(along) + F.col(f"_start_{c}") for c in columns}
     return ranged.join(starts, [group, "_pid"]).withColumns(totals).select(df.columns)
+
+
+def number_in_file_order(df: DataFrame, name: str = "row_no") -> DataFrame:
+    """Add ``name`` = 0 .. n−1 in the order in which the rows are stored.
+
+    ``df`` is a plain scan of Parquet files.  Files count by path, rows by
+    their place in the file, so the numbers do not depend on how Spark splits
+    the files into partitions, and no row is moved.
+    """
+    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    lengths = df.groupBy(file.alias("file")).agg((F.max(row) + 1).alias("rows"))
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per file
+    starts = written(lengths.select("file", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start")), "file-starts")
+    placed = df.select(F.struct("*").alias("own"), file.alias("file"), row.alias("row"))
+    return placed.join(starts, "file").select("own.*", (F.col("start") + F.col("row")).alias(name))
+
+
+def zip_by_position(left: DataFrame, right: DataFrame, name: str = "row_no") -> DataFrame:
+    """Put two stored tables side by side, first row beside first row, without any common key.
+
+    Both are plain scans of Parquet files, see :func:`number_in_file_order`.
+    The result has ``name`` and the columns of both.  Where one table is
+    shorter, its columns are null.  Column names that are not distinct raise
+    a ``ValueError``.
+    """
+    names = [c.lower() for c in (name, *left.columns, *right.columns)]
+    if repeated := sorted({c for c in names if names.count(c) > 1}):
+        raise ValueError(f"columns on both sides: {', '.join(repeated)}")
+    both = number_in_file_order(left, name).join(number_in_file_order(right, name), name, "full")
+    return both.select(name, *left.columns, *right.columns)
