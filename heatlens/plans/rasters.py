@@ -36,6 +36,8 @@ REGRID_HEIGHT = 482
 OVERVIEW_BLOCK = 16
 # Cloud test for gap filling: blue (b02) at or above 3000 is cloud.
 CLOUD_BLUE_LIMIT = 3000
+# Blue reflectance from which a Landsat pixel counts as cloud.
+CLOUD_REFLECTANCE = 0.3
 # Saturated raw value of decoded bands.
 SATURATED = 65535
 # Low vegetation: NDVI below 0.3.
@@ -230,6 +232,11 @@ def usable() -> F.Column:
     return (F.col("b02") < CLOUD_BLUE_LIMIT) & ((F.col("b08") + F.col("b04")) > 0)
 
 
+def clear_landsat() -> F.Column:
+    """The Landsat pixel is neither cloud nor fill."""
+    return (F.col("lwir11") != 0) & (F.col("blue") != 0) & (scale_reflectance("blue") < CLOUD_REFLECTANCE)
+
+
 def cloud_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """NDVI of the chosen scene with cloudy or fill pixels taken from the nearest clear date."""
     target = _chosen(spark, data_dir)

@@ -19,6 +19,7 @@ from heatlens.operators import catalog, ordering, profile, sampling
 from heatlens.operators.asof import asof_latest
 from heatlens.operators.proximity import nearest_k
 from heatlens.plans.targets import typed_targets
+from heatlens.sources.stored import written
 from heatlens.sources.tables import WEATHER_MEASURES, read_table
 
 WEATHER_COLUMNS = ["obs_id", "location", "observed_at", *WEATHER_MEASURES]
@@ -121,6 +122,29 @@ def weather_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_summary(typed_weather(read_table(spark, data_dir, "weather_obs")))
 
 
+def station_heat_index_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's air temperature relative to the mean of all locations, hour by hour.
+
+    This extends the heat index of the ground campaign to every observed hour.
+    """
+    hourly = weather_hourly_summary(spark, data_dir).where(F.col("mean_air_temp_c").isNotNull())
+    hourly = written(hourly.select("location", "hour_start", "mean_air_temp_c"), "hourly-temperature")
+    city = hourly.groupBy("hour_start").agg(F.count("*").alias("n_locations"), F.avg("mean_air_temp_c").alias("city_mean_c"))
+    return hourly.join(city, "hour_start").select(
+        "location", "hour_start", "n_locations", "city_mean_c",
+        F.try_divide("mean_air_temp_c", "city_mean_c").alias("uhi_index"))
+
+
+# Air temperature relative to the city mean in SQL over the hourly table.
+STATION_HEAT_INDEX_BY_HOUR_SQL = f"""
+WITH h AS ({WEATHER_HOURLY_SUMMARY_SQL}),
+c AS (SELECT hour_start, count(*) AS n_locations, avg(mean_air_temp_c) AS city_mean_c
+      FROM h WHERE mean_air_temp_c IS NOT NULL GROUP BY hour_start)
+SELECT h.location, h.hour_start, c.n_locations, c.city_mean_c, h.mean_air_temp_c / nullif(c.city_mean_c, 0) AS uhi_index
+FROM h JOIN c ON c.hour_start = h.hour_start WHERE h.mean_air_temp_c IS NOT NULL
+"""
+
+
 def renumber_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row numbers 0..n−1 over all sheets, sheet by sheet, then by obs_id."""
     obs = read_table(spark, data_dir, "weather_obs").select("sheet", "obs_id")

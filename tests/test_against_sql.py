@@ -33,6 +33,8 @@ CASES = [
     ("weather_hourly_summary", weather.weather_hourly_summary, weather.WEATHER_HOURLY_SUMMARY_SQL),
     ("uhi_by_land_cover_class", surfaces.uhi_by_land_cover_class, surfaces.UHI_BY_LAND_COVER_CLASS_SQL),
     ("heat_trap_cells", surfaces.heat_trap_cells, surfaces.HEAT_TRAP_CELLS_SQL),
+    ("sharpen_surface_temperature", surfaces.sharpen_surface_temperature, surfaces.SHARPEN_SURFACE_TEMPERATURE_SQL),
+    ("station_heat_index_by_hour", weather.station_heat_index_by_hour, weather.STATION_HEAT_INDEX_BY_HOUR_SQL),
     ("ndvi_time_series_at_points", points.ndvi_time_series_at_points, points.NDVI_TIME_SERIES_AT_POINTS_SQL),
 ]
 
