@@ -18,11 +18,15 @@ from heatlens.functions.spectral import surface_temperature_c
 from heatlens.operators import catalog, ordering, profile, sampling
 from heatlens.operators.asof import asof_latest
 from heatlens.operators.proximity import nearest_k
+from heatlens.operators.regression import least_squares
+from heatlens.plans.readings import distinct_readings
 from heatlens.plans.targets import typed_targets
 from heatlens.sources.stored import written
 from heatlens.sources.tables import WEATHER_MEASURES, read_table
 
 WEATHER_COLUMNS = ["obs_id", "location", "observed_at", *WEATHER_MEASURES]
+# Measurements whose influence on the heat index is taken off.
+NORMALISED_MEASURES = ["wind_speed_ms", "solar_flux_wm2", "rel_humidity_pct"]
 # Wind below 2 m/s is calm; solar flux above 600 W/m² is strong sun.
 CALM_WIND_MS = 2.0
 SUNNY_FLUX_WM2 = 600.0
@@ -184,6 +188,22 @@ def weather_at_readings(spark: SparkSession, data_dir: str) -> DataFrame:
             .join(got, "reading_id", "left").select(*cols))
 
 
+def weather_normalised_uhi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heat index of each reading without the influence of the weather at its time.
+
+    Wind, sun and humidity change while the readings are taken.  What a linear
+    fit expects from them is taken off, so that places compare fairly.
+    Readings without one of the three have no adjusted value.
+    """
+    labels = distinct_readings(read_table(spark, data_dir, "heat_readings")).where(F.col("uhi_index").isNotNull())
+    matched = written(weather_at_readings(spark, data_dir).select("reading_id", *NORMALISED_MEASURES).join(
+        labels.select("reading_id", "uhi_index"), "reading_id"), "weathered-readings")
+    fit = least_squares(matched, NORMALISED_MEASURES, "uhi_index")
+    expected = F.lit(None).cast("double") if fit is None else fit.expected()
+    adjusted = F.col("uhi_index") - F.col("uhi_expected") + F.lit(fit and fit.label_mean).cast("double")
+    return matched.withColumn("uhi_expected", expected).select("reading_id", "uhi_index", "uhi_expected", adjusted.alias("uhi_adjusted"))
+
+
 def calm_sunny_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calm-wind and strong-sun flags at each reading's matched weather."""
     w = weather_at_readings(spark, data_dir)

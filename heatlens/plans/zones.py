@@ -54,21 +54,34 @@ def hot_zone_components(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("zone_cells").cast("bigint"), F.col("zone_readings").cast("bigint"))
 
 
-def water_bodies(water: DataFrame) -> DataFrame:
-    """Edge-connected bodies of pixels ``px_row, px_col``: their first pixel and ``n_pixels``.
+def _linked_runs(pixels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pixels ``px_row, px_col`` with the ``id`` of their run within the row, and the ``component`` of every run.
 
     Neighbours within a row are merged into runs first.  The graph then has one
     vertex per run, and two runs are linked where one lies below the other.
     """
     in_row = Window.partitionBy("px_row").orderBy("px_col")
     start = F.min("px_col").over(Window.partitionBy("px_row", "_run"))
-    pixels = water.withColumn("_run", F.col("px_col") - F.dense_rank().over(in_row)).select(
+    pixels = pixels.withColumn("_run", F.col("px_col") - F.dense_rank().over(in_row)).select(
         "px_row", "px_col", start.alias("first_col"), _cell_id(F.col("px_row"), start).alias("id"))
-    pixels = written(pixels, "water-runs")
+    pixels = written(pixels, "pixel-runs")
     below = pixels.select((F.col("px_row") - 1).alias("px_row"), "px_col", F.col("id").alias("dst"))
     links = pixels.select("px_row", "px_col", F.col("id").alias("src")).join(below, ["px_row", "px_col"])
+    return pixels, connected_components(pixels.select("id").distinct(), links.select("src", "dst").distinct())
+
+
+def pixel_bodies(pixels: DataFrame) -> DataFrame:
+    """Every pixel with ``first_row, first_col`` of the edge-connected body it belongs to."""
+    runs, bodies = _linked_runs(pixels)
+    # a body's component is the id of its first run, which starts with its first pixel
+    row, col = F.shiftright("component", 31) - _SHIFT, F.col("component") % (1 << 31) - _SHIFT
+    return runs.join(bodies, "id").select("px_row", "px_col", row.cast("int").alias("first_row"), col.cast("int").alias("first_col"))
+
+
+def water_bodies(water: DataFrame) -> DataFrame:
+    """Edge-connected bodies of pixels ``px_row, px_col``: their first pixel and ``n_pixels``."""
+    pixels, bodies = _linked_runs(water)
     runs = pixels.groupBy("id", "px_row", "first_col").agg(F.count("*").alias("n"))
-    bodies = connected_components(runs.select("id"), links.select("src", "dst").distinct())
     return runs.join(bodies, "id").groupBy("component").agg(
         F.min(F.struct("px_row", "first_col")).alias("first"), F.sum("n").alias("n_pixels")).select(
         F.col("first.px_row").alias("first_row"), F.col("first.first_col").alias("first_col"), "n_pixels")
