@@ -240,21 +240,24 @@ def _building_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("cx").alias("rx"), F.col("cy").alias("ry")).checkpoint(eager=True)
 
 
+def buildings_near(spark: SparkSession, data_dir: str, points: DataFrame, key: str, radius_m: float = DENSITY_RADIUS_M) -> DataFrame:
+    """Per point ``key, x, y``: number, area and mean height of the buildings whose centroid is within ``radius_m``."""
+    pairs = pairs_within(points.select(key, "x", "y"), _building_rows(spark, data_dir), radius_m * FEET_PER_METRE)
+    found = pairs.groupBy(key).agg(F.count("*").alias("n_buildings"), F.sum("calculated_area_sqm").alias("area_sqm"),
+                                   F.avg("heightroof").alias("mean_height_ft"))
+    return points.select(key).join(found, key, "left").select(
+        key, F.coalesce("n_buildings", F.lit(0)).cast("bigint").alias("n_buildings"),
+        F.coalesce("area_sqm", F.lit(0.0)).alias("area_sqm"), "mean_height_ft")
+
+
 def building_density_at_points(spark: SparkSession, data_dir: str,
                                radius_m: float = DENSITY_RADIUS_M) -> DataFrame:
     """Buildings whose centroid is within ``radius_m`` of each reading."""
     readings = located_readings(spark, data_dir).select(
         "reading_id", F.col("x_ft").alias("x"), F.col("y_ft").alias("y"))
-    pairs = pairs_within(readings, _building_rows(spark, data_dir), radius_m * FEET_PER_METRE)
-    agg = pairs.groupBy("reading_id").agg(
-        F.count("*").alias("n_buildings"), F.sum("calculated_area_sqm").alias("area_sqm"),
-        F.avg("heightroof").alias("mean_height_ft"))
-    out = readings.select("reading_id").join(agg, "reading_id", "left")
-    area = F.coalesce("area_sqm", F.lit(0.0))
-    return out.select("reading_id", F.coalesce("n_buildings", F.lit(0)).cast("bigint").alias("n_buildings"),
-                      area.alias("area_sqm"),
-                      (area / F.lit(math.pi * radius_m * radius_m)).alias("built_fraction"),
-                      "mean_height_ft")
+    return buildings_near(spark, data_dir, readings, "reading_id", radius_m).select(
+        "reading_id", "n_buildings", "area_sqm",
+        (F.col("area_sqm") / F.lit(math.pi * radius_m * radius_m)).alias("built_fraction"), "mean_height_ft")
 
 
 def building_density_uhi_corr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,20 +292,25 @@ def water_pixels(spark: SparkSession, data_dir: str):
     return pix, scene
 
 
+def water_distance(spark: SparkSession, data_dir: str, points: DataFrame, key: str) -> DataFrame:
+    """Per point ``key, x, y``: metres to the nearest water pixel centre, null beyond 1 km."""
+    unknown = points.select(key, F.lit(None).cast("double").alias("water_distance_m"))
+    water, scene = water_pixels(spark, data_dir)
+    if water is None:
+        return unknown
+    water = water.withColumn("wid", F.col("px_row").cast("long") * scene.grid.width + F.col("px_col"))
+    near = nearest_k(points.select(key, "x", "y"), water.select("wid", "rx", "ry"), 1, key, "wid",
+                     max_distance=WATER_MAX_M * FEET_PER_METRE)
+    if near is None:
+        return unknown
+    return points.select(key).join(near.select(key, (F.col("dist") * F.lit(METRES_PER_US_FOOT)).alias("water_distance_m")), key, "left")
+
+
 def distance_to_water(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance from each reading to the nearest water pixel centre within 1 km."""
     readings = located_readings(spark, data_dir).select(
         "reading_id", F.col("x_ft").alias("x"), F.col("y_ft").alias("y"))
-    water, _ = water_pixels(spark, data_dir)
-    if water is None:
-        return readings.select("reading_id", F.lit(None).cast("double").alias("water_distance_m"))
-    water = water.withColumn("wid", F.col("px_row").cast("long") * 1_000_000 + F.col("px_col"))
-    near = nearest_k(readings, water.select("wid", "rx", "ry"), 1, "reading_id", "wid",
-                     max_distance=WATER_MAX_M * FEET_PER_METRE)
-    if near is None:
-        return readings.select("reading_id", F.lit(None).cast("double").alias("water_distance_m"))
-    got = near.select("reading_id", (F.col("dist") * F.lit(METRES_PER_US_FOOT)).alias("water_distance_m"))
-    return readings.select("reading_id").join(got, "reading_id", "left")
+    return water_distance(spark, data_dir, readings, "reading_id")
 
 
 def knn_uhi_at_sites(spark: SparkSession, data_dir: str, k: int = KNN_K) -> DataFrame:
