@@ -17,7 +17,7 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatlens.operators.ordering import renumber
@@ -194,6 +194,14 @@ def fit_forest(rows: DataFrame, features: list[str], label: str, trees: int = FO
     return PipelineModel([*inputs.stages, forest, shifted])
 
 
+def with_prediction(fitted: PipelineModel, rows: DataFrame, name: str, features: dict[str, Column]) -> DataFrame:
+    """``rows`` with the model's prediction for the given features as column ``name``.
+
+    The model replaces its input columns, so ``rows`` must not bear their names.
+    """
+    return fitted.transform(rows.withColumns(features)).select(*rows.columns, F.col("prediction").alias(name))
+
+
 def r2_by_group(pred: DataFrame, label: str, group: str, prediction: str = "prediction") -> DataFrame:
     """``1 − SSE/SST`` per group; a constant label scores 1 if matched exactly, else 0."""
     y, p = F.col(label), F.col(prediction)

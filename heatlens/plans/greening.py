@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatlens.functions.projection import FEET_PER_METRE, lon_lat_of_2263
 from heatlens.functions.spectral import ndvi, ndwi
 from heatlens.operators import catalog, sampling
+from heatlens.operators.model import with_prediction
 from heatlens.operators.proximity import nearest_k
 from heatlens.plans.model import MODEL_FEATURES, saved_model
 from heatlens.plans.rasters import LOW_VEGETATION_NDVI, chosen_pixels, usable
@@ -60,14 +60,6 @@ def green_space_cooling(spark: SparkSession, data_dir: str, near_m: float = NEAR
         "uhi_inside", "uhi_near", (F.col("uhi_near") - F.col("uhi_inside")).alias("cooling"))
 
 
-def with_prediction(fitted: PipelineModel, rows: DataFrame, name: str, features: dict[str, F.Column]) -> DataFrame:
-    """``rows`` with the model's prediction for the given features as column ``name``.
-
-    The model replaces its input columns, so ``rows`` must not bear their names.
-    """
-    return fitted.transform(rows.withColumns(features)).select(*rows.columns, F.col("prediction").alias(name))
-
-
 def greening_scenario(spark: SparkSession, data_dir: str, planted_ndvi: float = LOW_VEGETATION_NDVI) -> DataFrame:
     """Predicted change of the heat index per map cell if sparse land were planted up to ``planted_ndvi``.
 

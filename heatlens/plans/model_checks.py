@@ -9,14 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatlens import session
+from heatlens.functions.spectral import ndvi
+from heatlens.operators import catalog
 from heatlens.operators import model as ml
 from heatlens.operators.ordering import running_totals
 from heatlens.operators.profile import to_long
 from heatlens.plans.features import feature_table_all_sources
 from heatlens.plans.model import LABEL, MODEL_FEATURES, saved_model, site_features
+from heatlens.plans.points import points_in_scenes
+from heatlens.plans.rasters import usable
+from heatlens.plans.readings import projected_sites
 from heatlens.plans.targets import labelled_located, map_cell
 from heatlens.plans.training import training_table
 from heatlens.sources.stored import written
+from heatlens.sources.tables import read_table
 
 REFIT_SEEDS = [43, 44, 45, 46, 47]
 # Features by the data source they come from.
@@ -76,6 +82,33 @@ def feature_source_ablation(spark: SparkSession, data_dir: str, out_dir: str | N
     return spark.createDataFrame(result, "left_out string, n_features int, n_train bigint, n_test bigint, r2 double, r2_loss double")
 
 
+def campaign_feature_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far features and predictions at the scoring sites move when another clear scene is used.
+
+    The saved model predicts every site from each matching Sentinel-2 scene
+    that shows it free of clouds, beside the scene the model was trained on.
+    """
+    catalogue = read_table(spark, data_dir, "scenes")
+    scenes, base = catalog.gridded_scenes(catalogue, "sentinel"), catalog.chosen_scene(catalogue, "sentinel")
+    if base is None or base.grid is None:
+        return scenes.select("scene_id", "acquired_at", F.lit(0).cast("bigint").alias("n_sites"),
+                             *(F.lit(None).cast("double").alias(c) for c in (
+                                 "b01_shift", "b06_shift", "ndvi_shift", "mean_diff", "max_diff", "base_std")))
+    pixels = read_table(spark, data_dir, "sentinel_pixels").where(usable()).select(
+        "scene_id", "px_row", "px_col", F.struct("b01", "b06", ndvi("b08", "b04").alias("ndvi")).alias("seen"))
+    sites = points_in_scenes(projected_sites(spark, data_dir).select("site_id", "x_ft", "y_ft"), scenes.select("scene_id", "grid"))
+    seen = pixels.join(written(sites, "site-pixels"), ["scene_id", "px_row", "px_col"]).select("site_id", "scene_id", "seen")
+    fitted, _ = saved_model(spark, data_dir)
+    predicted = written(ml.with_prediction(fitted, seen, "heat", {c: F.col(f"seen.{c}") for c in MODEL_FEATURES}), "site-predictions")
+    of_base = predicted.where(F.col("scene_id") == base.scene_id).select("site_id", F.col("seen").alias("base"), F.col("heat").alias("base_heat"))
+    moved = F.abs(F.col("heat") - F.col("base_heat"))
+    found = predicted.join(of_base, "site_id").groupBy("scene_id").agg(
+        F.count("*").alias("n_sites"), *(F.avg(F.abs(F.col(f"seen.{c}") - F.col(f"base.{c}"))).alias(f"{c}_shift") for c in MODEL_FEATURES),
+        F.avg(moved).alias("mean_diff"), F.max(moved).alias("max_diff"), F.stddev_pop("base_heat").alias("base_std"))
+    return scenes.select("scene_id", "acquired_at").join(found, "scene_id", "left").withColumn(
+        "n_sites", F.coalesce("n_sites", F.lit(0)).cast("bigint"))
+
+
 def feature_drift(train: DataFrame, sites: DataFrame, features: list[str]) -> DataFrame:
     """Compare the distribution of each feature at ``sites`` with that of ``train``; nulls are skipped.
 

@@ -71,3 +71,31 @@ def test_drift_equals_a_count_of_every_value(spark):
     assert got.outside_share == pytest.approx(((b < a.min()) | (b > a.max())).mean())
     assert found["b06"][1:] == (501, 300, 1.0, 1.0, 1.0)
     assert found["ndvi"][1:] == (0, 300, None, None, None)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_other_scenes_are_compared_site_by_site(spark, data_root, folder):
+    path = str(data_root / folder)
+    found = model_checks.campaign_feature_stability(spark, path).toPandas().set_index("scene_id")
+    scenes = {r.scene_id: r.grid for r in model_checks.catalog.gridded_scenes(model.read_table(spark, path, "scenes"), "sentinel").collect()}
+    assert found.index.is_unique and set(found.index) == set(scenes)
+    pixels = model.read_table(spark, path, "sentinel_pixels").where(model_checks.usable()).toPandas()
+    pixels["ndvi"] = (pixels["b08"] - pixels["b04"]) / (pixels["b08"] + pixels["b04"])
+    sites = model.projected_sites(spark, path).toPandas()
+
+    def seen(scene: int):
+        grid = scenes[scene]
+        rows = np.ceil((grid.y0 - sites["y_ft"]) / grid.dy) - 1
+        cols = np.floor((sites["x_ft"] - grid.x0) / grid.dx)
+        at = sites[["site_id"]].assign(px_row=rows, px_col=cols)
+        return at.merge(pixels[pixels["scene_id"] == scene], on=["px_row", "px_col"]).set_index("site_id")[FEATURES]
+
+    base_id = model_checks.catalog.chosen_scene(model.read_table(spark, path, "scenes"), "sentinel").scene_id
+    base = seen(base_id)
+    for scene, row in found.iterrows():
+        both = seen(scene).join(base, rsuffix="_base", how="inner")
+        assert row["n_sites"] == len(both)
+        for c in FEATURES:
+            assert row[f"{c}_shift"] == pytest.approx((both[c] - both[f"{c}_base"]).abs().mean(), nan_ok=True)
+    assert (found.loc[base_id, ["b01_shift", "b06_shift", "ndvi_shift", "mean_diff", "max_diff"]] == 0).all()
+    assert (found["n_sites"] > 0).sum() > 1 and (found["max_diff"].dropna() >= found["mean_diff"].dropna()).all()
