@@ -24,7 +24,8 @@ def _outline_pieces(shapes: DataFrame, key: str, polygons: str, grid: Grid) -> D
     """Outlines cut into pieces within one row: ends ``left, right`` in columns, and signed ``height`` in rows."""
     rings = shapes.select(key, F.explode(polygons).alias("part")).select(key, F.posexplode("part").alias("place", "ring"))
     adds = F.when(F.col("place") == 0, 1.0).otherwise(-1.0) * F.signum(ring_signed_area2(F.col("ring")))
-    edges = rings.select(key, adds.alias("adds"), F.explode(ring_edges(F.col("ring"))).alias("e")).select(
+    # in a step of its own, or every edge would measure its whole ring again
+    edges = rings.withColumn("adds", adds).select(key, "adds", F.explode(ring_edges(F.col("ring"))).alias("e")).select(
         key, "adds", *(((F.col(f"e.{end}x") - grid.x0) / grid.dx).alias(f"{end}_col") for end in "ab"),
         *(((grid.y0 - F.col(f"e.{end}y")) / grid.dy).alias(f"{end}_row") for end in "ab"))
     top, bottom = F.least("a_row", "b_row"), F.greatest("a_row", "b_row")

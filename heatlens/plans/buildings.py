@@ -84,6 +84,12 @@ def prepare_buildings(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out_dir}/buildings")
 
 
+def building_outlines(footprints: DataFrame) -> DataFrame:
+    """``feature_id`` and projected ``geometry`` of the buildings with an area, for jobs that need no cleaned attributes."""
+    projected = footprints.select("feature_id", geometry.project_polygons(geometry.parse_geojson_polygons("geometry")).alias("geometry"))
+    return written(projected, "building-outlines").where(geometry.polygon_area("geometry") != 0)
+
+
 def building_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean buildings with non-zero area at their area centroid (EPSG:2263 feet)."""
     clean = clean_buildings(read_table(spark, data_dir, "footprints")).select(

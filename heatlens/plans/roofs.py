@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from heatlens.functions.spectral import surface_temperature_c
 from heatlens.operators import catalog
 from heatlens.operators.coverage import cell_shares
-from heatlens.plans.buildings import clean_buildings
+from heatlens.plans.buildings import building_outlines
 from heatlens.plans.rasters import chosen_pixels, clear_landsat, usable
 from heatlens.plans.surfaces import visible_albedo
 from heatlens.sources.stored import written
@@ -35,8 +35,7 @@ def roof_heat_by_building(spark: SparkSession, data_dir: str) -> DataFrame:
     Hot, dark roofs gain most from a light coating.  Clouds and fill don't
     count, and a roof that only such pixels cover has no value.
     """
-    clean = clean_buildings(read_table(spark, data_dir, "footprints")).select("feature_id", "calculated_area_sqm", "geometry")
-    roofs = written(clean, "roofs").where(F.col("calculated_area_sqm") != 0)
+    roofs = building_outlines(read_table(spark, data_dir, "footprints"))
     scenes = read_table(spark, data_dir, "scenes")
     found = {name: catalog.chosen_scene(scenes, name) for name in ("landsat", "sentinel")}
     warm = chosen_pixels(spark, data_dir, "landsat").where(clear_landsat()).select(

@@ -8,6 +8,7 @@ import pytest
 from heatlens.operators.catalog import Grid
 from heatlens.operators.coverage import cell_shares
 from heatlens.plans import roofs
+from heatlens.plans.buildings import building_points
 
 GRID = Grid(2263, 1000.0, 2000.0, 30.0, 40.0, 20, 20)
 SCHEMA = "feature_id long, geometry array<array<array<struct<x double, y double>>>>"
@@ -85,7 +86,8 @@ def test_roof_means_leave_out_missing_pixels(spark):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_every_building_has_one_row(spark, data_root, folder):
     found = roofs.roof_heat_by_building(spark, str(data_root / folder)).toPandas()
-    assert len(found) and found["feature_id"].is_unique
+    standing = building_points(spark, str(data_root / folder)).toPandas()
+    assert len(found) and sorted(found["feature_id"]) == sorted(standing["feature_id"])
     for value, share in (("roof_lst", "lst_share"), ("roof_albedo", "albedo_share")):
         assert found[share].between(0, 1 + 1e-12).all() and (found[value].isna() == (found[share] == 0)).all()
     both = found.dropna(subset=["roof_lst", "roof_albedo"])
