@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+from heatlens.operators import proximity
 from heatlens.operators.components import connected_components
 from heatlens.operators.proximity import CELL_ROWS, cell_pyramid, cells_to_search, nearest_k, pairs_within
 
@@ -101,3 +102,24 @@ def test_connected_components_match_union_find(spark):
     edf = spark.createDataFrame(edges, "src long, dst long")
     got = {r["id"]: r["component"] for r in connected_components(vdf, edf).collect()}
     assert got == want
+
+
+def test_origins_in_one_cell_are_searched_together(spark, monkeypatch):
+    searched = []
+
+    def counted(left, *rest):
+        searched.append(left.count())
+        return cells_to_search(left, *rest)
+
+    monkeypatch.setattr(proximity, "cells_to_search", counted)
+    rnd = random.Random(12)
+    origins = [(i, rnd.uniform(-20, 120), rnd.uniform(-20, 120)) for i in range(3000)]
+    targets = [(i, rnd.uniform(0, 100), rnd.uniform(0, 100)) for i in range(60)]
+    for k in (1, 3):
+        found = nearest_k(spark.createDataFrame(origins, "lid long, x double, y double"),
+                          spark.createDataFrame(targets, "rid long, rx double, ry double"), k, "lid", "rid").collect()
+        got = {(r["lid"], r["rank"]): r["rid"] for r in found}
+        for lid, x, y in origins:
+            nearest = sorted(targets, key=lambda t: (math.hypot(t[1] - x, t[2] - y), t[0]))[:k]
+            assert [got[lid, rank + 1] for rank in range(k)] == [t[0] for t in nearest]
+    assert max(searched) < 300
